@@ -15,6 +15,8 @@ the session's checkpoint folder so the plan does not grow with the steps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,12 +72,16 @@ def step_features(tail: DataFrame, targets: DataFrame, known: DataFrame, markets
 
 
 def horizon_forecast(features: DataFrame, horizon: DataFrame, registry: DataFrame, markets: DataFrame,
-                     origin: DataFrame, steps: int | None = None) -> DataFrame:
+                     origin: DataFrame, steps: int | None = None,
+                     scorer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Recursive forecast over ``horizon`` (market, step, tender_date, is_festival_window, festival).
 
     Returns (market, step, tender_date, price, score, festival) with the
-    unrounded price; markets without a model are skipped.
+    unrounded price; markets without a model are skipped.  ``scorer`` maps
+    step feature rows to (market, date, score); by default each market's
+    registered model scores them.
     """
+    scorer = scorer or (lambda rows: score_rows(rows, registry))
     ok = registry.where(F.col("model").isNotNull()).select("market")
     horizon = horizon.join(ok, "market", "left_semi")
     known = last_known(features)
@@ -85,7 +91,7 @@ def horizon_forecast(features: DataFrame, horizon: DataFrame, registry: DataFram
     for step in range(1, n + 1):
         targets = horizon.where(F.col("step") == step)
         feats = step_features(tail, targets, known, markets, origin)
-        scored = score_rows(feats, registry)
+        scored = scorer(feats)
         priced = feats.select("market", "date", "modal_lag_1").join(scored, ["market", "date"]).select(
             "market", "date", (F.col("modal_lag_1") * F.exp("score")).alias("price"), "score",
             F.lit(step).alias("step")).checkpoint()
