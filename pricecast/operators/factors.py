@@ -81,13 +81,18 @@ def daily_factor_wide(factors: DataFrame, weather: DataFrame, locations: list[st
 def market_factor_features(daily: DataFrame, factors: DataFrame, markets: DataFrame, weather: DataFrame) -> DataFrame:
     """Factors and the market's own weather per market-day, plus rolling terms.
 
+    ``factors`` holds one row per calendar day of a fixed range, so its
+    size is bounded by that range and it is broadcast rather than shuffling
+    the panel by date.
+
     ``rainfall_roll_90`` averages the market's last 90 rows (current one
     included, nulls skipped); ``benchmark_change`` is the difference from
     the market's previous row.
     """
     rows = (
         daily.select("market", "date")
-        .join(factors.select("date", "benchmark_usd_per_mt", "usd_inr_rate", "is_festival_window"), "date", "left")
+        .join(F.broadcast(factors.select("date", "benchmark_usd_per_mt", "usd_inr_rate", "is_festival_window")),
+              "date", "left")
         .join(markets.select("market", "location"), "market", "left")
         .join(weather.select("location", "date", "rainfall_mm", "temp_c"), ["location", "date"], "left")
     )

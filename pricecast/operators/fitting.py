@@ -23,9 +23,8 @@ def medians_of(frame: pd.DataFrame, inputs: list[str]) -> dict[str, float]:
     """Exact median of each input over the given rows, 0.0 when all are missing."""
     out = {}
     for c in inputs:
-        v = pd.to_numeric(frame[c], errors="coerce").astype(float)
-        m = v.median(skipna=True)
-        out[c] = 0.0 if pd.isna(m) else float(m)
+        v = pd.to_numeric(frame[c], errors="coerce").astype(float).dropna()
+        out[c] = float(v.median()) if len(v) else 0.0
     return out
 
 

@@ -62,16 +62,18 @@ def quote_rejects(quotes: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
+def latest_per_key(rows: DataFrame, columns: list[str] = HISTORY_COLUMNS) -> DataFrame:
     """Keep, per history key, the row with the greatest ``(batch, seq)``.
 
     ``rows`` holds typed history columns (parsed landings, stored history
-    or both).  Written as an aggregation so Spark combines map-side.
+    or both); ``columns`` (key, values, batch and seq) are kept, so a
+    caller needing few values lets the scan prune the rest.  Written as an
+    aggregation so Spark combines map-side.
     """
-    value_cols = [c for c in HISTORY_COLUMNS if c not in KEY]
+    value_cols = [c for c in columns if c not in KEY]
     latest = F.max_by(F.struct(*value_cols), F.struct("batch", "seq")).alias("v")
     return rows.groupBy(*KEY).agg(latest).select(*KEY, *[F.col(f"v.{c}").alias(c) for c in value_cols]) \
-        .select(*HISTORY_COLUMNS)
+        .select(*columns)
 
 
 def merge_history(quotes: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -103,13 +103,17 @@ def hyperparameter_table(scores: DataFrame, candidates: list[dict]) -> DataFrame
         "market", "candidate", "trees", "depth", "mape", "chosen")
 
 
-def train_registry(targets: DataFrame, inputs: list[str], candidates: list[dict], trained_at) -> DataFrame:
+def train_registry(targets: DataFrame, inputs: list[str], candidates: list[dict], trained_at,
+                   preds: DataFrame | None = None) -> DataFrame:
     """Select settings, refit on all rows and assemble one registry row per market.
 
-    ``trained_at`` is a timestamp column or literal.  Fold predictions are
-    checkpointed because selection, metrics and residuals all read them.
+    ``trained_at`` is a timestamp column or literal.  ``preds`` are the
+    fold predictions of every candidate when already materialised;
+    otherwise they are computed and checkpointed here, because selection,
+    metrics and residuals all read them.
     """
-    preds = fold_predictions(targets, inputs, candidates).checkpoint()
+    if preds is None:
+        preds = fold_predictions(targets, inputs, candidates).checkpoint()
     scores = candidate_scores(preds)
     chosen = scores.where("chosen").select("market", "candidate", "mae", "mape")
     best_preds = preds.join(chosen.select("market", "candidate"), ["market", "candidate"], "left_semi")

@@ -3,7 +3,9 @@
 Price history features, the market's own weather and the aligned factors
 are computed in one pass over the shared market window (one sort per
 market); the peer price comes from its own reduced computation and the
-calendar columns are row-wise expressions plus broadcast lookups.
+calendar columns are row-wise expressions plus broadcast lookups.  The
+factor table has one row per day of a fixed calendar range, a size bound
+independent of the price data, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ def feature_table(daily: DataFrame, factors: DataFrame, markets: DataFrame, weat
                   peer: DataFrame, origin: DataFrame) -> DataFrame:
     """All model features per market-day (``FEATURE_COLUMNS``)."""
     base = (
-        daily.join(factors.select("date", "benchmark_usd_per_mt", "usd_inr_rate", "is_festival_window"),
-                   "date", "left")
+        daily.join(F.broadcast(factors.select("date", "benchmark_usd_per_mt", "usd_inr_rate",
+                                              "is_festival_window")), "date", "left")
         .join(markets.select("market", "location", "weekdays"), "market", "left")
         .join(weather.select("location", "date", "rainfall_mm", "temp_c"), ["location", "date"], "left")
         .crossJoin(F.broadcast(origin))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricecast.operators import daily as daily_ops
 from pricecast.operators import history as history_ops
@@ -17,7 +18,18 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_prices(spark: SparkSession, data_dir: str, variety: str = DEFAULT_VARIETY) -> DataFrame:
-    return daily_ops.weighted_daily_price(daily_ops.clean_quotes(history(spark, data_dir), variety))
+    """One weighted price per market and day of one variety.
+
+    The landed rows of the variety are hashed once on ``(market, date)``:
+    that partitioning satisfies both the history merge (its key contains
+    market and date) and the daily collapse, so the quotes shuffle once.
+    Dates spread even a market holding a large share of rows.
+    """
+    parsed = history_ops.valid_quotes(history_ops.parse_quotes(read_table(spark, data_dir, "quotes")))
+    rows = parsed.where(F.upper("variety") == F.lit(variety)).repartition("market", "date")
+    cols = history_ops.KEY + history_ops.MEASURES + ["batch", "seq"]
+    current = history_ops.latest_per_key(rows.select(*cols), cols)
+    return daily_ops.weighted_daily_price(daily_ops.clean_quotes(current, variety))
 
 
 # DuckDB building blocks mirroring pricecast.functions.parsing, used by the

@@ -28,7 +28,7 @@ _WRITTEN: dict[tuple, str] = {}
 
 def _once(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     """Write ``build()`` once per session and input folder; read it back after."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
+    key = _key(spark, data_dir, name)
     if key not in _WRITTEN:
         path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
         build().write.mode("overwrite").parquet(path)
@@ -63,9 +63,32 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[str]:
     return mdl.model_inputs(features(spark, data_dir))
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, candidates=None) -> DataFrame:
-    candidates = candidates or mdl.BOOST_CANDIDATES
-    preds = mdl.fold_predictions(_targets(spark, data_dir), _inputs(spark, data_dir), candidates, use=[1])
+def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
+
+
+def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward predictions of every candidate setting, written once.
+
+    Settings selection, the registry's metrics and residual spread, and
+    the backtest of the default setting all read this one table.
+    """
+    return _once(spark, data_dir, "fold-predictions",
+                 lambda: mdl.fold_predictions(_targets(spark, data_dir), _inputs(spark, data_dir),
+                                              mdl.BOOST_CANDIDATES))
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step-ahead backtest of the first (default) candidate setting.
+
+    Reuses the all-candidate predictions when this session already wrote
+    them; otherwise fits only the default setting.
+    """
+    if _key(spark, data_dir, "fold-predictions") in _WRITTEN:
+        preds = fold_predictions(spark, data_dir).where(F.col("candidate") == 1)
+    else:
+        preds = mdl.fold_predictions(_targets(spark, data_dir), _inputs(spark, data_dir), mdl.BOOST_CANDIDATES,
+                                     use=[1])
     return preds.select("market", "date", "fold", "actual", "predicted")
 
 
@@ -82,13 +105,12 @@ def seed_ensemble_backtest(spark: SparkSession, data_dir: str, n_seeds: int = 5)
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         return mdl.train_registry(_targets(spark, data_dir), _inputs(spark, data_dir), mdl.BOOST_CANDIDATES,
-                                  F.current_timestamp())
+                                  F.current_timestamp(), fold_predictions(spark, data_dir))
     return _once(spark, data_dir, "model-registry", build)
 
 
 def hyperparameter_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = mdl.fold_predictions(_targets(spark, data_dir), _inputs(spark, data_dir), mdl.BOOST_CANDIDATES)
-    return mdl.hyperparameter_table(mdl.candidate_scores(preds), mdl.BOOST_CANDIDATES)
+    return mdl.hyperparameter_table(mdl.candidate_scores(fold_predictions(spark, data_dir)), mdl.BOOST_CANDIDATES)
 
 
 def market_model_training(spark: SparkSession, data_dir: str, metrics_path: str | None = None) -> DataFrame:

@@ -61,8 +61,12 @@ def _close(a, b, rel):
     return a == b
 
 
-def assert_same(spark_df, duck_pdf: pd.DataFrame, key, rel: float = 1e-9):
-    """Same columns (by name), same keys, values equal within ``rel``."""
+def assert_same(spark_df, duck_pdf: pd.DataFrame, key, rel: float = 1e-9, repeats: bool = False):
+    """Same columns (by name), same keys, values equal within ``rel``.
+
+    With ``repeats`` a key may occur several times; its occurrences are
+    numbered in order, so rows equal on the whole key match as a multiset.
+    """
     columns = spark_df.columns
     got = spark_df.toPandas()
     assert list(duck_pdf.columns) == columns, (list(duck_pdf.columns), columns)
@@ -70,9 +74,12 @@ def assert_same(spark_df, duck_pdf: pd.DataFrame, key, rel: float = 1e-9):
     kidx = [columns.index(k) for k in key]
 
     def keyed(rows):
-        d = {}
-        for r in rows:
+        d, seen = {}, {}
+        for r in sorted(rows, key=lambda r: tuple(str(x) for x in r)):
             k = tuple(str(r[i]) for i in kidx)
+            if repeats:
+                seen[k] = seen.get(k, 0) + 1
+                k = k + (seen[k],)
             assert k not in d, f"duplicate key {k}"
             d[k] = r
         return d
