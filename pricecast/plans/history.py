@@ -20,12 +20,13 @@ def _quotes(spark, data_dir):
 def quote_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all landed quotes into a month-partitioned history table.
 
-    Writes rejects by batch, upserts valid rows (only touched months are
+    Writes the rejects (one table per run: folders per batch would number in
+    the thousands), upserts valid rows (only touched months are
     rewritten) and returns the stored history read back from Parquet.
     """
     out = f"{shared_dir(spark)}/quote-history-{uuid.uuid4().hex}"
     quotes = _quotes(spark, data_dir)
-    store.write_batch_partitioned(ops.quote_rejects(quotes), f"{out}/rejects")
+    ops.quote_rejects(quotes).write.mode("overwrite").parquet(f"{out}/rejects")
     parsed = ops.valid_quotes(ops.parse_quotes(quotes))
     store.upsert_history(spark, parsed, f"{out}/history", f"{out}/_staging")
     return store.read_history(spark, f"{out}/history").select(*ops.HISTORY_COLUMNS)
