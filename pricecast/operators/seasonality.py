@@ -2,13 +2,15 @@
 
 Each daily price is divided by its market's mean in that calendar year
 (partial years count), then ratios are averaged per calendar month over
-rows.  The yearly mean is an aggregate joined back rather than a window, so
-the hot market's year is pre-aggregated map-side like every other group.
+rows.  The input is the daily panel (at most one row per market and day),
+so a (market, year) window holds at most 366 rows however many raw quotes
+a market has; the yearly mean is a window over it, and the daily panel is
+computed once for the index, the ranking and the list of markets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.labels import english_month_name
@@ -23,29 +25,38 @@ def yearly_ratio(daily: DataFrame) -> DataFrame:
     are not counted by the per-month statistics.
     """
     with_year = daily.withColumn("year", F.year("date"))
-    means = with_year.groupBy("market", "year").agg(F.avg("modal").alias("year_mean"))
-    return with_year.join(means, ["market", "year"]).withColumn(
-        "ratio", F.try_divide(F.col("modal"), F.col("year_mean")))
+    year_mean = F.avg("modal").over(Window.partitionBy("market", "year"))
+    return with_year.withColumn("ratio", F.try_divide(F.col("modal"), year_mean))
 
 
-def seasonal_index(daily: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    ratios = yearly_ratio(daily)
-    per_month = ratios.groupBy("market", F.month("date").alias("month")).agg(
+def month_ratios(daily: DataFrame) -> DataFrame:
+    """Per market and calendar month: rows with a ratio and their mean ratio.
+
+    Every market of ``daily`` appears, even when no month has enough rows.
+    """
+    per_month = yearly_ratio(daily).groupBy("market", F.month("date").alias("month")).agg(
         F.count("ratio").alias("rows"), F.avg("ratio").alias("mean_ratio"))
-    return per_month.where(F.col("rows") >= min_rows).select(
-        "market", "month", english_month_name("month").alias("month_name"), "rows", "mean_ratio",
-        F.bround((F.col("mean_ratio") - 1) * 100, 1).alias("index"),
-    )
+    return per_month.select("*", F.bround((F.col("mean_ratio") - 1) * 100, 1).alias("index"))
 
 
-def best_selling_month(daily: DataFrame, index: DataFrame) -> DataFrame:
-    """Best and worst month per market; ties go to the earlier month."""
-    agg = index.groupBy("market").agg(
-        F.max_by(F.struct("month", "index"), F.struct("mean_ratio", -F.col("month"))).alias("best"),
-        F.min_by(F.struct("month", "index"), F.struct("mean_ratio", "month")).alias("worst"),
+def seasonal_index(daily: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    return month_ratios(daily).where(F.col("rows") >= min_rows).select(
+        "market", "month", english_month_name("month").alias("month_name"), "rows", "mean_ratio", "index")
+
+
+def best_selling_month(daily: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """Best and worst month per market on the unrounded mean ratio.
+
+    Ties go to the earlier month; months with fewer than ``min_rows`` rows
+    do not compete (a null ordering value is skipped), and a market with
+    no qualifying month gets nulls.
+    """
+    ok = (F.col("rows") >= min_rows) & F.col("mean_ratio").isNotNull()
+    agg = month_ratios(daily).groupBy("market").agg(
+        F.max_by(F.struct("month", "index"), F.when(ok, F.struct("mean_ratio", -F.col("month")))).alias("best"),
+        F.min_by(F.struct("month", "index"), F.when(ok, F.struct("mean_ratio", "month"))).alias("worst"),
     )
-    markets = daily.select("market").distinct()
-    return markets.join(agg, "market", "left").select(
+    return agg.select(
         "market",
         F.col("best.month").alias("best_month"), F.col("best.index").alias("best_index"),
         F.col("worst.month").alias("worst_month"), F.col("worst.index").alias("worst_index"),

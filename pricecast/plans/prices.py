@@ -27,7 +27,7 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_selling_month(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = daily_prices(spark, data_dir)
-    return season_ops.best_selling_month(daily, season_ops.seasonal_index(daily))
+    return season_ops.best_selling_month(daily)
 
 
 def seasonality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def actual_forecast_series(spark: SparkSession, data_dir: str, as_of: str = DEFA
 def _best(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     daily = daily_prices(spark, data_dir)
     index = season.seasonal_index(daily)
-    return index, season.best_selling_month(daily, index)
+    return index, season.best_selling_month(daily)
 
 
 def market_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
