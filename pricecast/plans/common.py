@@ -32,6 +32,15 @@ def daily_prices(spark: SparkSession, data_dir: str, variety: str = DEFAULT_VARI
     return daily_ops.weighted_daily_price(daily_ops.clean_quotes(current, variety))
 
 
+def shared_daily_prices(spark: SparkSession, data_dir: str, variety: str = DEFAULT_VARIETY) -> DataFrame:
+    """The daily panel written once to the checkpoint folder, for plans that read it several times.
+
+    Without this, each use would re-scan and re-shuffle the quotes, the
+    largest table; the panel is far smaller (one row per market and day).
+    """
+    return daily_prices(spark, data_dir, variety).checkpoint()
+
+
 # DuckDB building blocks mirroring pricecast.functions.parsing, used by the
 # cross-check SQL of every query that reads quotes.
 SQL_STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"

@@ -11,7 +11,7 @@ from pricecast.operators import factors as fac
 from pricecast.operators import features as feat
 from pricecast.operators import seasonality as season
 from pricecast.operators import summaries as summ
-from pricecast.plans.common import DAILY_SQL, DEFAULT_AS_OF, HISTORY_SQL, daily_prices, history
+from pricecast.plans.common import DAILY_SQL, DEFAULT_AS_OF, HISTORY_SQL, daily_prices, history, shared_daily_prices
 from pricecast.plans.factors import factor_table, weather
 from pricecast.sources.tables import read_table
 
@@ -29,11 +29,11 @@ def price_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_market_price(spark: SparkSession, data_dir: str, by_peer_group: bool = False) -> DataFrame:
-    return feat.peer_market_price(daily_prices(spark, data_dir), _markets(spark, data_dir), by_peer_group)
+    return feat.peer_market_price(shared_daily_prices(spark, data_dir), _markets(spark, data_dir), by_peer_group)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.calendar_features(daily_prices(spark, data_dir), _markets(spark, data_dir))
+    return feat.calendar_features(shared_daily_prices(spark, data_dir), _markets(spark, data_dir))
 
 
 def market_factors(spark: SparkSession, data_dir: str, daily: DataFrame | None = None) -> DataFrame:
@@ -80,7 +80,7 @@ def festival_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_rows_with_peer(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = daily_prices(spark, data_dir)
+    daily = shared_daily_prices(spark, data_dir)
     rows = market_factors(spark, data_dir, daily)
     peer = feat.peer_market_price(daily, _markets(spark, data_dir)).select("market", "date", "peer_price")
     return daily.join(rows, ["market", "date"]).join(peer, ["market", "date"], "left")
@@ -91,7 +91,7 @@ def latest_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = daily_prices(spark, data_dir)
+    daily = shared_daily_prices(spark, data_dir)
     return summ.trailing_summary(daily.join(market_factors(spark, data_dir, daily), ["market", "date"]))
 
 

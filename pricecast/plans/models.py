@@ -18,7 +18,7 @@ from pricecast.operators import features as feat
 from pricecast.operators import forecast as fc
 from pricecast.operators import modeling as mdl
 from pricecast.operators.panel import feature_table
-from pricecast.plans.common import DEFAULT_AS_OF, daily_prices
+from pricecast.plans.common import DEFAULT_AS_OF, shared_daily_prices
 from pricecast.plans.factors import factor_table, weather
 from pricecast.session import shared_dir
 from pricecast.sources.tables import read_table
@@ -37,12 +37,12 @@ def _once(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
 
 
 def _origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.history_origin(daily_prices(spark, data_dir))
+    return feat.history_origin(features(spark, data_dir))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
-        daily = daily_prices(spark, data_dir)
+        daily = shared_daily_prices(spark, data_dir)
         markets = read_table(spark, data_dir, "markets")
         peer = feat.peer_market_price(daily, markets)
         return feature_table(daily, factor_table(spark, data_dir), markets, weather(spark, data_dir), peer,
