@@ -39,10 +39,12 @@ def fit_partitions(df: DataFrame) -> int:
 
     Fit groups carry little data but much CPU, so adaptive execution would
     merge them into a few tasks.  An explicit hash repartition on the group
-    keys (which the grouping then reuses) keeps them spread over the cores.
+    keys (which the grouping then reuses) keeps them spread over the cores;
+    four tasks per core even out groups of very different sizes (a market
+    with a long history next to many short ones).
     """
     spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def model_inputs(features: DataFrame) -> list[str]:
