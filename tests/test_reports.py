@@ -53,21 +53,21 @@ def _locales(spark):
 
 
 def test_localized_message_lines(spark):
-    forecast = spark.createDataFrame([("TIPTUR", D(2026, 8, 27), 31376), ("ARASIKERE", D(2026, 8, 24), 9000)],
+    forecast = spark.createDataFrame([("NORTHGATE", D(2026, 8, 27), 31376), ("RIVERSIDE", D(2026, 8, 24), 9000)],
                                      "market string, target_date date, predicted bigint")
-    horizon = spark.createDataFrame([("TIPTUR", 1, 1, "Ganesha"), ("ARASIKERE", 1, 0, "")],
+    horizon = spark.createDataFrame([("NORTHGATE", 1, 1, "Ganesha"), ("RIVERSIDE", 1, 0, "")],
                                     "market string, step int, is_festival_window int, festival string")
-    best = spark.createDataFrame([("TIPTUR", 3, 4.2), ("ARASIKERE", None, None)],
+    best = spark.createDataFrame([("NORTHGATE", 3, 4.2), ("RIVERSIDE", None, None)],
                                  "market string, best_month int, best_index double")
-    wanted = spark.createDataFrame([("TIPTUR", "en"), ("TIPTUR", "xx"), ("ARASIKERE", "en"), ("TIPTUR", "zz")],
+    wanted = spark.createDataFrame([("NORTHGATE", "en"), ("NORTHGATE", "xx"), ("RIVERSIDE", "en"), ("NORTHGATE", "zz")],
                                    "market string, locale string")
     got = {(r.market, r.locale): r.message
            for r in rep.localized_message(forecast, horizon, best, _locales(spark), wanted).collect()}
-    assert set(got) == {("TIPTUR", "en"), ("TIPTUR", "xx"), ("ARASIKERE", "en")}
-    assert got[("TIPTUR", "en")] == ("TIPTUR outlook\nThu 27 Aug 2026: Rs 31,376\nBest Mar (+4.2%)\n"
+    assert set(got) == {("NORTHGATE", "en"), ("NORTHGATE", "xx"), ("RIVERSIDE", "en")}
+    assert got[("NORTHGATE", "en")] == ("NORTHGATE outlook\nThu 27 Aug 2026: Rs 31,376\nBest Mar (+4.2%)\n"
                                      "Festival Ganesha\nEstimate.")
-    assert got[("TIPTUR", "xx")] == "TIPTUR!\n27 m8 2026 31,376\nE"
-    assert got[("ARASIKERE", "en")] == "ARASIKERE outlook\nMon 24 Aug 2026: Rs 9,000\nEstimate."
+    assert got[("NORTHGATE", "xx")] == "NORTHGATE!\n27 m8 2026 31,376\nE"
+    assert got[("RIVERSIDE", "en")] == "RIVERSIDE outlook\nMon 24 Aug 2026: Rs 9,000\nEstimate."
 
 
 def test_notification_outbox_orders_recipients_and_skips_empty(spark):
@@ -88,13 +88,13 @@ def test_upsert_is_idempotent_and_keeps_newest(spark):
             "arrivals string, min_price string, max_price string, modal string, unit string, "
             "query_market string, query_month string, query_year int")
     first = spark.createDataFrame([
-        (1, 1, "01/02/2024", "Tiptur", "T", "MILLING", "FAQ", "5", "90", "110", "100", "Q", "TIPTUR", "FEBRUARY", 2024),
-        (1, 2, "02/02/2024", "Tiptur", "T", "MILLING", "FAQ", "5", "90", "110", "101", "Q", "TIPTUR", "FEBRUARY", 2024),
+        (1, 1, "01/02/2024", "Northgate", "T", "MILLING", "FAQ", "5", "90", "110", "100", "Q", "NORTHGATE", "FEBRUARY", 2024),
+        (1, 2, "02/02/2024", "Northgate", "T", "MILLING", "FAQ", "5", "90", "110", "101", "Q", "NORTHGATE", "FEBRUARY", 2024),
     ], cols)
     # a correction with a differently written date, and a late row older than the stored version
     second = spark.createDataFrame([
-        (3, 1, "1/2/2024", " TIPTUR", "T", "MILLING", "FAQ", "5", "90", "110", "120", "Q", "TIPTUR", "FEBRUARY", 2024),
-        (0, 9, "02/02/2024", "Tiptur", "T", "MILLING", "FAQ", "5", "90", "110", "55", "Q", "TIPTUR", "FEBRUARY", 2024),
+        (3, 1, "1/2/2024", " NORTHGATE", "T", "MILLING", "FAQ", "5", "90", "110", "120", "Q", "NORTHGATE", "FEBRUARY", 2024),
+        (0, 9, "02/02/2024", "Northgate", "T", "MILLING", "FAQ", "5", "90", "110", "55", "Q", "NORTHGATE", "FEBRUARY", 2024),
     ], cols)
     root = tempfile.mkdtemp(prefix="upsert-")
     path = os.path.join(root, "history")

@@ -24,8 +24,8 @@ def test_parse_dirty_text(spark):
 
 
 def test_clean_market_strips_tabs_and_blanks(spark):
-    df = spark.createDataFrame([(" tiptur\t",), ("\t ",), (None,), ("Arasikere",)], "m string")
-    assert [r.c for r in df.select(clean_market("m").alias("c")).collect()] == ["TIPTUR", None, None, "ARASIKERE"]
+    df = spark.createDataFrame([(" northgate\t",), ("\t ",), (None,), ("Riverside",)], "m string")
+    assert [r.c for r in df.select(clean_market("m").alias("c")).collect()] == ["NORTHGATE", None, None, "RIVERSIDE"]
 
 
 def test_weighted_daily_price_weights_and_fallbacks(spark):
@@ -101,40 +101,40 @@ def test_report_page_extract_on_dirty_pages(spark):
         "<html><script>var t = '<table id=\"report_grid\">';</script>"
         "<table id='decoy'>" + HEAD + _row("9", "DECOY", "01/01/2024", "", "", "", "", "", "", "", "") + "</table>"
         "<table id='report_grid'>" + HEAD
-        + _row("1", " Tiptur&nbsp;", "01/02/2024", "Tumkur", "MILLING", "FAQ", "12", "Quintal", "9,000", "9,500", "<b>9,200</b>")
+        + _row("1", " Northgate&nbsp;", "01/02/2024", "Tumkur", "MILLING", "FAQ", "12", "Quintal", "9,000", "9,500", "<b>9,200</b>")
         + _row("2", "", "02/02/2024", "Tumkur", "MILLING", "FAQ", "3", "Quintal", "9,100", "9,600", "9,300")
         + _row("", "Sub Total", "", "", "", "", "15", "", "", "", "")
         + _row("", " ", "", "", "", "", "", "", "", "", "")
-        + _row("3", "Arasikere", "03/02/2024", "Hassan", "BALL")
+        + _row("3", "Riverside", "03/02/2024", "Hassan", "BALL")
         + _row("4", "", "04/02/2024", "Hassan", "BALL", "FAQ", "1", "Quintal", "1", "2", "3", "extra")
         + _row("", "Grand TOTAL", "", "", "", "", "16", "", "", "", "")
         + "</table></html>"
     )
     page2 = "<html><p>No report for this month.</p></html>"
-    page3 = "<table id='report_grid'>" + _row("Market", "Date") + _row("Tiptur", "01/03/2024") + "</table>"
+    page3 = "<table id='report_grid'>" + _row("Market", "Date") + _row("Northgate", "01/03/2024") + "</table>"
     pages = spark.createDataFrame([
-        (1, "TIPTUR", 2024, "FEBRUARY", page1), (2, "TIPTUR", 2024, "MARCH", page2),
-        (3, "TIPTUR", 2024, "APRIL", page3),
+        (1, "NORTHGATE", 2024, "FEBRUARY", page1), (2, "NORTHGATE", 2024, "MARCH", page2),
+        (3, "NORTHGATE", 2024, "APRIL", page3),
     ], "page_id long, query_market string, query_year int, query_month string, html string")
     got = report_page_extract(pages).orderBy("page_id", "row_pos").collect()
     assert [(r.page_id, r.row_pos) for r in got] == [(1, 1), (1, 2), (1, 3), (1, 4)]
     first = got[0]
     assert (first.market, first.date, first.modal, first.min_price, first.unit) == \
-        ("Tiptur", "01/02/2024", "9,200", "9,000", "Quintal")
-    assert got[1].market == "Tiptur"                      # filled down from the row above
-    assert (got[2].market, got[2].variety, got[2].grade, got[2].modal) == ("Arasikere", "BALL", "", "")
-    assert (got[3].market, got[3].modal) == ("Arasikere", "3")
+        ("Northgate", "01/02/2024", "9,200", "9,000", "Quintal")
+    assert got[1].market == "Northgate"                      # filled down from the row above
+    assert (got[2].market, got[2].variety, got[2].grade, got[2].modal) == ("Riverside", "BALL", "", "")
+    assert (got[3].market, got[3].modal) == ("Riverside", "3")
     assert {r.query_month for r in got} == {"FEBRUARY"}
 
 
 def test_report_page_extract_missing_modal_header(spark):
     head = "<tr><th>Market</th><th>Date</th><th>Min</th></tr>"
-    html = "<table id='report_grid'>" + head + _row("Tiptur", "01/02/2024", "9000") + "</table>"
-    pages = spark.createDataFrame([(7, "TIPTUR", 2024, "FEBRUARY", html)],
+    html = "<table id='report_grid'>" + head + _row("Northgate", "01/02/2024", "9000") + "</table>"
+    pages = spark.createDataFrame([(7, "NORTHGATE", 2024, "FEBRUARY", html)],
                                   "page_id long, query_market string, query_year int, query_month string, "
                                   "html string")
     (row,) = report_page_extract(pages).collect()
-    assert (row.market, row.min_price, row.modal, row.unit) == ("Tiptur", "9000", "", "")
+    assert (row.market, row.min_price, row.modal, row.unit) == ("Northgate", "9000", "", "")
 
 
 def test_tender_horizon_flags_festival_days(spark):
