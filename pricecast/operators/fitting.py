@@ -72,14 +72,14 @@ def final_fitter(inputs: list[str], candidates: list[dict]):
         model = make_model(params).fit(design(rows, inputs, meds), rows["target"].to_numpy(float))
         return pd.DataFrame({
             "market": [rows["market"].iloc[0]],
-            "model": [model.to_json()],
+            "model": [model.to_bytes()],
             "importances": [list(map(float, model.importances))],
             "medians": [[meds[c] for c in inputs]],
         })
     return run
 
 
-FINAL_SCHEMA = "market string, model string, importances array<double>, medians array<double>"
+FINAL_SCHEMA = "market string, model binary, importances array<double>, medians array<double>"
 
 
 def scorer():
@@ -99,7 +99,7 @@ def scorer():
         for c in cols:
             if c not in frame:
                 frame[c] = np.nan
-        model = TreeEnsemble.from_json(r["model"])
+        model = TreeEnsemble.from_bytes(r["model"])
         score = model.predict(design(frame, cols, meds))
         return pd.DataFrame({"market": frame["market"].to_numpy(), "date": frame["date"].to_numpy(),
                              "score": score})

@@ -16,6 +16,7 @@ always go to the right child.  Models serialise to JSON for the registry.
 
 from __future__ import annotations
 
+import io
 import json
 import sys
 
@@ -199,15 +200,34 @@ class TreeEnsemble:
             return out
         return np.mean([_predict_tree(t, X) for t in self.trees], axis=0)
 
-    def to_json(self) -> str:
-        return json.dumps({"params": self.params, "base": self.base, "trees": self.trees,
-                           "importances": self.importances})
+    def to_bytes(self) -> bytes:
+        """Compressed binary form for the registry: settings as JSON, nodes as arrays.
+
+        Hundreds of trees per model make a text form large; node arrays
+        of all trees are concatenated and compressed instead.
+        """
+        sizes = np.array([len(t["f"]) for t in self.trees], dtype=np.int32)
+
+        def cat(key, dtype):
+            return np.concatenate([np.asarray(t[key], dtype=dtype) for t in self.trees]) if self.trees \
+                else np.zeros(0, dtype=dtype)
+
+        head = json.dumps({"params": self.params, "base": self.base, "importances": self.importances})
+        buf = io.BytesIO()
+        np.savez_compressed(buf, head=np.frombuffer(head.encode(), dtype=np.uint8), sizes=sizes,
+                            f=cat("f", np.int32), t=cat("t", np.float64), l=cat("l", np.int32),
+                            r=cat("r", np.int32), v=cat("v", np.float64))
+        return buf.getvalue()
 
     @classmethod
-    def from_json(cls, text: str) -> "TreeEnsemble":
-        d = json.loads(text)
-        m = cls(**d["params"])
-        m.base, m.trees, m.importances = d["base"], d["trees"], d["importances"]
+    def from_bytes(cls, data: bytes) -> "TreeEnsemble":
+        z = np.load(io.BytesIO(bytes(data)))
+        head = json.loads(z["head"].tobytes().decode())
+        m = cls(**head["params"])
+        m.base, m.importances = head["base"], head["importances"]
+        arrays = {k: z[k] for k in ("f", "t", "l", "r", "v")}
+        bounds = np.concatenate([[0], np.cumsum(z["sizes"])])
+        m.trees = [{k: a[lo:hi] for k, a in arrays.items()} for lo, hi in zip(bounds[:-1], bounds[1:])]
         return m
 
 

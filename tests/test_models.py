@@ -32,7 +32,7 @@ def test_learner_finds_planted_signal(kind):
     no_change = np.mean(y[400:] ** 2)           # a zero log return
     assert np.mean((pred - y[400:]) ** 2) < 0.3 * no_change
     assert int(np.argmax(model.importances)) == 2
-    again = TreeEnsemble.from_json(model.to_json())
+    again = TreeEnsemble.from_bytes(model.to_bytes())
     assert np.allclose(again.predict(X[400:]), pred)
 
 
