@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricecast.llm.decontamination import mark_passages
 from pricecast.llm.mixing import mix_sources
+from pricecast.llm.secret_scan import RULES, find_secrets
 from pricecast.llm.sharding import assign_shards, jump_shard
 from pricecast.llm.storage import new_folder
+from pricecast.llm.token_counts import count_tokens
 from pricecast.llm.token_files import read_token_files, token_positions, write_token_files
 from pricecast.llm.tokens import tokenizer_path
+from pricecast.llm.toxicity import score, train
 from pricecast.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,3 +53,47 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     path = new_folder(spark, "token-files")
     write_token_files(_table(spark, data_dir, "documents"), path, tokenizer_path("word_bpe_49k.json", tokenizer_dir))
     return token_positions(read_token_files(spark, path))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the credentials in every document and list where they are."""
+    found = find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    listed = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *(count(r.kind) for r in RULES), F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512) -> DataFrame:
+    """Count every document's tokens and flag those above a context length."""
+    docs = _table(spark, data_dir, "documents")
+    sized = docs.select(F.struct("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")).alias("doc_id"), "text")
+    counts = count_tokens(sized, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
+    return counts.select("doc_id.doc_id", "doc_id.n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def held_out(doc_id: str = "doc_id", folds: int = 5):
+    """Rows of one fold in five by the checksum of their id, never used for training."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame):
+    """Weights learned from the toxicity labels outside the held-out fold."""
+    labels = _table(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return train(docs, labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = _table(spark, data_dir, "documents")
+    scored = score(docs.select("doc_id", "text"), toxicity_model(spark, data_dir, docs))
+    return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words repeat benchmark passages and which test items they come from."""
+    docs, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    marked = mark_passages(docs, items, keep=["doc_id"])
+    names = F.array_join(F.array_sort(F.transform("hit_items", lambda i: i.cast("string"))), ",")
+    return marked.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
+                         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

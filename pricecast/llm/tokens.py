@@ -12,7 +12,7 @@ import os
 import re
 
 #: Most words that one worker remembers; further ones are encoded each time.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _TRAILING_STOP = re.compile(rb"(.*[a-z])([.,])", re.DOTALL)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,12 +52,25 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int
             first = last
 
 
-def word_hashes(column: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every word of a text column, A-Z as a-z, and the index of each row's first word.
+class Words(NamedTuple):
+    """Words of a text column: their hashes and byte ranges, and the index of each row's first word.
 
-    Words are runs of bytes that are not ``separators``.  The second array
-    has one entry more than the column has rows.
+    ``firsts`` has one entry more than the column has rows.  ``starts`` and
+    ``ends`` count from the first byte of the first row.
     """
+
+    hashes: np.ndarray
+    firsts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def rows(self) -> np.ndarray:
+        """The row of each word."""
+        return np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))
+
+
+def words_of(column: pa.Array, separators: bytes) -> Words:
+    """Find and hash the words of a text column, A-Z as a-z; they are runs of bytes that are not ``separators``."""
     data, offsets = text_bytes(column)
     lowered = np.arange(256, dtype=np.uint8)
     lowered[65:91] += 32
@@ -85,7 +99,7 @@ def word_hashes(column: pa.Array, separators: bytes) -> tuple[np.ndarray, np.nda
             np.cumsum((data[origin:ends[upto - 1]] + np.uint64(1)) * _UP[:len(sums) - 1], out=sums[1:])
             hashes[done:upto] = (sums[ends[done:upto] - origin] - sums[starts[done:upto] - origin]) * _DOWN[starts[done:upto] - origin]
         done = upto
-    return scrambled(hashes), np.searchsorted(starts, offsets)
+    return Words(scrambled(hashes), np.searchsorted(starts, offsets), starts, ends)
 
 
 def _long_word(data: np.ndarray) -> np.uint64:
