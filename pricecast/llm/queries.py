@@ -9,6 +9,7 @@ from pricecast.llm.decontamination import mark_passages
 from pricecast.llm.mixing import mix_sources
 from pricecast.llm.secret_scan import RULES, find_secrets
 from pricecast.llm.sharding import assign_shards, jump_shard
+from pricecast.llm.shingle_join import near_duplicates
 from pricecast.llm.storage import new_folder
 from pricecast.llm.token_counts import count_tokens
 from pricecast.llm.token_files import read_token_files, token_positions, write_token_files
@@ -97,3 +98,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("hit_items", lambda i: i.cast("string"))), ",")
     return marked.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
                          F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share three quarters of their five-word runs."""
+    return near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))

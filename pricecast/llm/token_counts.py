@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.tokens import REMEMBERED, load
+from pricecast.llm.tokens import REMEMBERED, ByteLetters, load
 
 _SPACE = "\t-\r \x85\xa0  -     　"
 #: Pieces between which byte-level tokenizers always part: words with the space before them, and runs of white space.
@@ -29,11 +29,14 @@ class PieceLengths(dict):
     def __init__(self, path: str, frequent: dict[str, int]):
         super().__init__(frequent)
         self.tokenizer = load(path)
+        self.model, self.letters = self.tokenizer.model, ByteLetters()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, piece: str) -> int:
         if parts := _TRAILING_STOP.fullmatch(piece):
             length = self[parts[1]] + self[parts[2]]
+        elif piece.removeprefix(" ").isalpha():  # one word: ask the model, which is several times faster
+            length = len(self.model.tokenize(piece.translate(self.letters)))
         else:
             length = self.whole(piece)
         if len(self) < REMEMBERED:

@@ -30,24 +30,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """Encode ``docs`` (doc_id, text) and write the ids in ascending ``doc_id`` order.
 
     Each row holds ``doc_id``, ``ids`` (with ``end_id`` last), ``file`` and
-    ``first``, the count of ids before it in its file; files follow each
+    ``next``, the count of ids in its file up to its end; files follow each
     other by number.  A null or empty text is just ``end_id``, a null
     ``doc_id`` comes first, and repeated rows are kept.  The text, not the
     longer list of ids, is what the sort moves.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end, first = word_ids(tokenizer), end_id.to_bytes(4, "little"), 0
+        known, end, done = word_ids(tokenizer), end_id.to_bytes(4, "little"), 0
         for batch in batches:
             texts = batch.column(1).cast(pa.large_binary()).to_pylist()
             rows = [known.encode(text or b"") + end for text in texts]
             offsets = np.cumsum([0, *(len(r) // 4 for r in rows)])
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
-            yield pa.record_batch([batch.column(0), ids, pa.array(first + offsets[:-1])], names=["doc_id", "ids", "first"])
-            first += int(offsets[-1])
+            yield pa.record_batch([batch.column(0), ids, pa.array(done + offsets[1:])], names=["doc_id", "ids", "next"])
+            done += int(offsets[-1])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded = ordered.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, first long")
+    encoded = ordered.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, next long")
     encoded.withColumn("file", F.spark_partition_id()).write.options(**LAYOUT).orc(path)
 
 
@@ -69,13 +69,13 @@ def token_positions(files: DataFrame) -> DataFrame:
             offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False)
             sums = [zlib.crc32(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.record_batch([*batch.columns[:3], pa.array(np.diff(offsets), pa.int64()), pa.array(sums, pa.int64())],
-                                  names=["doc_id", "file", "first", "n_tokens", "ids_crc32"])
+                                  names=["doc_id", "file", "next", "n_tokens", "ids_crc32"])
 
     kind = files.schema["doc_id"].dataType.simpleString()
-    rows = files.select("doc_id", "file", "first", "ids").mapInArrow(
-        checked, f"doc_id {kind}, file int, first long, n_tokens long, ids_crc32 long")
+    rows = files.select("doc_id", "file", "next", "ids").mapInArrow(
+        checked, f"doc_id {kind}, file int, next long, n_tokens long, ids_crc32 long")
     # One row per file, so this window stays small.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = files.groupBy("file").agg(F.sum(F.size("ids")).alias("ids_in_file"))
+    sizes = files.groupBy("file").agg(F.max("next").alias("ids_in_file"))
     offsets = sizes.select("file", F.coalesce(F.sum("ids_in_file").over(before), F.lit(0)).alias("offset"))
-    return rows.join(offsets, "file").select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
+    return rows.join(offsets, "file").select("doc_id", (F.col("offset") + F.col("next") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")

@@ -10,6 +10,9 @@ from __future__ import annotations
 import functools
 import os
 import re
+from unicodedata import is_normalized
+
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Most words that one worker remembers; further ones are encoded each time.
 REMEMBERED = 800_000
@@ -25,11 +28,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def load(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    from tokenizers import Tokenizer
-
     return Tokenizer.from_file(path)
 
 
+class ByteLetters(dict):
+    """A table for ``str.translate`` that spells characters as byte-level models do."""
+
+    spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = spelling = self.spelled.pre_tokenize_str(chr(code))[0][0]
+        return spelling
+
+
 class WordIds(dict):
     """Ids of white-space separated words, as little-endian 32-bit integers in bytes.
 
@@ -40,6 +51,7 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = load(path)
+        self.model, self.letters = self.tokenizer.model, ByteLetters()
         if not parts_words(self.tokenizer):
             raise ValueError(f"{path} does not encode text word by word")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -48,7 +60,12 @@ class WordIds(dict):
         if parts := _TRAILING_STOP.fullmatch(word):
             ids = self[parts[1]] + self[parts[2]]
         else:
-            ids = packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+            text = word.decode()
+            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                # Nothing to fold or to part: ask the model, which is several times faster.
+                ids = packed([t.id for t in self.model.tokenize(text.translate(self.letters))])
+            else:
+                ids = packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) < REMEMBERED:
             self[word] = ids
         return ids
