@@ -67,39 +67,34 @@ class Phrases:
         return where[index.locate(hits)], phrase
 
 
-def mark_passages(docs: DataFrame, items: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def mark_passages(docs: DataFrame, items: DataFrame, into: str = "found") -> DataFrame:
     """Find the passages of ``items`` (item_id, text) in ``docs``.
 
-    Returns the columns ``keep`` of ``docs`` (all by default) with
-    ``n_words``, ``n_hit``, ``hit_items`` (the distinct items found) and
-    ``passages``, the byte ranges that hits cover, merged.  Columns of those
-    names are replaced.  Null or empty texts have no words; items without
-    words are never found; items with equal texts are all named.
+    Adds the column ``into``: a struct of ``n_words``, ``n_hit``, ``items``
+    (the distinct items found) and ``passages``, the byte ranges that hits
+    cover, merged.  A column of that name is replaced.  Null or empty texts
+    have no words; items without words are never found; items with equal
+    texts are all named.
     """
-    added = ["n_words", "n_hit", "hit_items", "passages"]
-    keep = [c for c in keep or docs.columns if c not in added]
-    size, item_type = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0, items.schema["item_id"].dataType
-    passes = size // ITEM_BYTES + 1
-    out = docs.withColumns({"hit_items": F.array().cast(ArrayType(item_type)), "passages": F.array().cast(RANGE)})
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    found = StructType([StructField("n_words", LongType()), StructField("n_hit", LongType()),
+                        StructField("items", ArrayType(items.schema["item_id"].dataType)), StructField("passages", RANGE)])
+    docs, passes = docs.withColumn(into, F.lit(None).cast(found)), size // ITEM_BYTES + 1
     for n in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).select("item_id", "text").toArrow()
-        phrases = Phrases(part["item_id"].combine_chunks(), part["text"].combine_chunks())
-        columns = keep if n == passes - 1 else list(dict.fromkeys([*keep, "text"]))
-        out = _mark(out.select(*dict.fromkeys([*columns, "text"]), "hit_items", "passages"), phrases, columns)
-    return out
+        docs = _mark(docs, Phrases(part["item_id"].combine_chunks(), part["text"].combine_chunks()), into)
+    return docs
 
 
-def _mark(docs: DataFrame, phrases: Phrases, keep: list[str]) -> DataFrame:
-    """One pass over ``docs``: adds what ``phrases`` hit to the items and passages that earlier passes found."""
+def _mark(docs: DataFrame, phrases: Phrases, into: str) -> DataFrame:
+    """One pass over ``docs``: adds what ``phrases`` hit to what earlier passes found."""
     names = docs.columns
-    fields = [docs.schema[c] for c in keep] + [StructField("n_words", LongType()), StructField("n_hit", LongType()),
-                                              docs.schema["hit_items"], docs.schema["passages"]]
+    text, last = names.index("text"), names.index(into)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            column = lambda name: batch.column(names.index(name))
-            words, rows_in = words_of(column("text"), NOT_ALPHANUMERIC), batch.num_rows
-            rows, offsets = words.rows(), text_bytes(column("text"))[1]
+            words, offsets = words_of(batch.column(text), NOT_ALPHANUMERIC), text_bytes(batch.column(text))[1]
+            rows, old = words.rows(), batch.column(last)
             change = np.zeros(len(rows) + 1, np.int32)
             items: dict[int, set] = {}
             if len(rows) and len(phrases.lengths):
@@ -109,33 +104,36 @@ def _mark(docs: DataFrame, phrases: Phrases, keep: list[str]) -> DataFrame:
                 for key in np.unique(rows[at] * len(phrases.lengths) + phrase).tolist():
                     row, p = divmod(key, len(phrases.lengths))
                     items.setdefault(row, set()).update(phrases.ids[i].as_py() for i in phrases.items[p])
-            old_items, old_passages = column("hit_items"), column("passages")
-            for row in np.flatnonzero(np.diff(old_passages.offsets.to_numpy())).tolist():
-                items.setdefault(row, set()).update(old_items[row].as_py())
-                for p in old_passages[row].as_py():
+            for row in np.flatnonzero(old.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                before = old[row].as_py()
+                items.setdefault(row, set()).update(before["items"])
+                for p in before["passages"]:
                     change[np.searchsorted(words.starts, offsets[row] + p["start"])] += 1
                     change[np.searchsorted(words.starts, offsets[row] + p["end"])] -= 1
             hit = np.cumsum(change[:-1]) > 0
-            # Passages begin and end with the hits, and at the bounds of rows.
-            opens = np.flatnonzero(hit & np.concatenate(([True], ~hit[:-1] | (rows[1:] != rows[:-1])))) if len(hit) else np.zeros(0, int)
-            closes = np.flatnonzero(hit & np.concatenate((~hit[1:] | (rows[1:] != rows[:-1]), [True]))) if len(hit) else opens
+            # A passage begins and ends with its hits, and at the bounds of its row.
+            apart = ~hit[:-1] | ~hit[1:] | (rows[1:] != rows[:-1])
+            edge = np.ones(min(1, len(hit)), bool)
+            opens, closes = np.flatnonzero(hit & np.concatenate((edge, apart))), np.flatnonzero(hit & np.concatenate((apart, edge)))
             ranges = pa.StructArray.from_arrays(
                 [pa.array(words.starts[opens] - offsets[rows[opens]], pa.int32()), pa.array(words.ends[closes] - offsets[rows[closes]], pa.int32())],
                 names=["start", "end"])
-            passages = pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[opens], np.arange(rows_in + 1)), pa.int32()), ranges)
-            n_hit = np.bincount(rows[hit], minlength=rows_in)
-            found = pa.array([sorted(items[r], key=lambda i: (i is None, i)) if r in items else [] for r in range(rows_in)], old_items.type)
-            yield pa.record_batch([*map(column, keep), pa.array(np.diff(words.firsts)), pa.array(n_hit, pa.int64()), found, passages],
-                                  names=[f.name for f in fields])
+            found = pa.StructArray.from_arrays([
+                pa.array(np.diff(words.firsts)),
+                pa.array(np.bincount(rows[hit], minlength=batch.num_rows)),
+                pa.array([sorted(items.get(r, ()), key=lambda i: (i is None, i)) for r in range(batch.num_rows)], old.type.field("items").type),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[opens], np.arange(batch.num_rows + 1)), pa.int32()), ranges),
+            ], names=["n_words", "n_hit", "items", "passages"])
+            yield pa.record_batch([*batch.columns[:last], found, *batch.columns[last + 1:]], names=names)
 
-    return docs.mapInArrow(marked, StructType(fields))
+    return docs.mapInArrow(marked, docs.schema)
 
 
 def without_passages(text, passages):
     """``text`` with the byte ranges of ``passages`` cut out, as a column."""
     data, start = F.coalesce(text, F.lit("")).cast("binary"), F.lit(0)
     kept = F.aggregate(
-        passages, F.struct(F.lit(b"").alias("kept"), start.alias("at")),
+        passages, F.struct(F.lit(bytearray()).alias("kept"), start.alias("at")),
         lambda done, p: F.struct(F.concat(done["kept"], F.substring(data, done["at"] + 1, p["start"] - done["at"])).alias("kept"), p["end"].alias("at")))
     whole = F.concat(kept["kept"], F.substring(data, kept["at"] + 1, F.length(data))).cast("string")
     return F.when(F.size(passages) == 0, text).otherwise(whole)

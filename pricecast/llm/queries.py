@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.decontamination import mark_passages
 from pricecast.llm.mixing import mix_sources
+from pricecast.llm.page_text import extract_main_text
 from pricecast.llm.secret_scan import RULES, find_secrets
 from pricecast.llm.sharding import assign_shards, jump_shard
 from pricecast.llm.shingle_join import near_duplicates
@@ -15,6 +16,7 @@ from pricecast.llm.token_counts import count_tokens
 from pricecast.llm.token_files import read_token_files, token_positions, write_token_files
 from pricecast.llm.tokens import tokenizer_path
 from pricecast.llm.toxicity import score, train
+from pricecast.llm.vector_links import near_vectors
 from pricecast.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -94,12 +96,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words repeat benchmark passages and which test items they come from."""
     docs, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
-    marked = mark_passages(docs, items, keep=["doc_id"])
-    names = F.array_join(F.array_sort(F.transform("hit_items", lambda i: i.cast("string"))), ",")
-    return marked.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
-                         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+    marked = mark_passages(docs.select("doc_id", "text"), items)
+    names = F.array_join(F.array_sort(F.transform("found.items", lambda i: i.cast("string"))), ",")
+    return marked.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+                         F.sha2(names, 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share three quarters of their five-word runs."""
     return near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = extract_main_text(_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.9 or more and keep the first of each group."""
+    found = near_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

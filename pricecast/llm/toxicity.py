@@ -86,13 +86,13 @@ def train(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000) -> np
     return weights
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add ``score`` to ``docs``: the probability of label 1 by the whole text.
+def score(docs: DataFrame, weights: np.ndarray, into: str = "score") -> DataFrame:
+    """Add the column ``into`` to ``docs``: the probability of label 1 by the whole text.
 
     An empty or null text gets the score of the constant alone.  A column
-    named ``score`` is replaced.
+    of that name is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(into)
     at = np.flatnonzero(weights)
     shared = docs.sparkSession.sparkContext.broadcast((at, weights[at]))
     text = docs.columns.index("text")
@@ -105,6 +105,6 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             counted = np.flatnonzero(table[features])
             seen = np.unique(owners[counted] << BITS | features[counted])  # each feature counts once
             sums = np.bincount(seen >> BITS, table[seen & ((1 << BITS) - 1)], batch.num_rows) + table[0]
-            yield pa.record_batch([*batch.columns, pa.array(1 / (1 + np.exp(-sums)))], names=[*batch.schema.names, "score"])
+            yield pa.record_batch([*batch.columns, pa.array(1 / (1 + np.exp(-sums)))], names=[*batch.schema.names, into])
 
-    return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField(into, DoubleType())]))
