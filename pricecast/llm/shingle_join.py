@@ -140,8 +140,10 @@ def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return written(docs.select("doc_id", "text", bit.alias("bit")).mapInArrow(whole, f"doc_id {kind}, shingles array<long>"), "shingle-sets")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole sets are similar."""
+def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of ``docs`` whose whole sets are similar."""
+    pairs = written(pairs, "shingle-pairs")
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     side = lambda n: sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"set_{n}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(
@@ -168,29 +170,33 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     copies = written(filled.select("doc_id", "checksum", "size").join(equal, ["checksum", "size"])
                      .where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "equal-sets")
     single = filled.join(copies, filled["doc_id"] == copies["a"], "left_anti")
-    listed = single.select(F.explode("prefix").alias("shingle"), "doc_id", "size", "need")
+    listed = single.select(F.posexplode("prefix").alias("place", "shingle"), "doc_id", "size", "need")
     by_shingle = Window.partitionBy("shingle")
     lists = written(listed.select("*", F.min("doc_id").over(by_shingle).alias("head"), F.max("doc_id").over(by_shingle).alias("tail"))
                     .where("head < tail").drop("tail"), "shingle-lists")
 
-    sets = _sets(docs, lists)
-    best = lists.where("doc_id > head").groupBy("doc_id", "head").count().groupBy("doc_id").agg(
-        F.max_by("head", F.struct("count", -F.col("head"))).alias("b"))
-    near = written(_similar(best.select(F.col("doc_id").alias("a"), "b"), sets, percent), "near-copies")
+    # Near copies share most of their prefixes: half of one is an eighth of its set.
+    best = lists.where("doc_id > head").groupBy("doc_id", "head").agg(F.count("*").alias("shared"), F.first("size").alias("size"))
+    best = best.where("shared * 8 >= size").groupBy("doc_id").agg(F.max_by("head", F.struct("shared", -F.col("head"))).alias("b"))
+    near = written(_similar(docs, best.select(F.col("doc_id").alias("a"), "b"), percent), "near-copies")
 
     groups = connected_components(near)
     grouped = lists.drop("head").join(groups, lists["doc_id"] == groups["node"], "left").select(
-        "shingle", "doc_id", "size", "need", F.coalesce("component", "doc_id").alias("group"))
+        "shingle", "place", "doc_id", "size", "need", F.coalesce("component", "doc_id").alias("group"))
     mixed = written(grouped.select("*", F.min("group").over(by_shingle).alias("low"), F.max("group").over(by_shingle).alias("high"))
                     .where("low < high").drop("low", "high"), "mixed-lists")
     held = mixed.select("shingle", "group").distinct()
     meeting = held.withColumnRenamed("group", "group_a").join(held.withColumnRenamed("group", "group_b"), "shingle").where("group_a < group_b")
-    side = lambda n: mixed.select("shingle", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "size", "need", "group")))
+    side = lambda n: mixed.select("shingle", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "place", "size", "need", "group")))
+    # Sets that are sorted alike share nothing more before the last place they share, and at most all that comes after it.
+    after = F.least(F.first("size_a") - F.max("place_a"), F.first("size_b") - F.max("place_b")) - 1
     pairs = (meeting.join(side("a"), ["shingle", "group_a"]).join(side("b"), ["shingle", "group_b"])
              .where(f"size_a * 100 >= size_b * {percent} AND size_b * 100 >= size_a * {percent}")
              .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-             .agg(F.count("*").alias("shared"), F.min(F.least("need_a", "need_b")).alias("need")).where("shared >= need"))
-    links = copies.union(near).union(_similar(written(pairs.select("a", "b"), "shingle-pairs"), sets, percent))
+             .agg(F.count("*").alias("shared"), F.min(F.least("need_a", "need_b")).alias("need"), after.alias("after"),
+                  (F.first("size_a") + F.first("size_b")).alias("sizes"))
+             .where(f"shared >= need AND (shared + after) * {100 + percent} >= sizes * {percent}"))
+    links = copies.union(near).union(_similar(docs, pairs.select("a", "b"), percent))
     found = connected_components(links)
     return all_sets.join(found, all_sets["doc_id"] == found["node"], "left").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
