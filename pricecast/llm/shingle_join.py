@@ -73,8 +73,8 @@ class RareFirst:
 
     def __init__(self, counts: np.ndarray):
         self.order = np.log2(np.maximum(counts, 1)).astype(np.uint64) << np.uint64(58)
-        #: Documents beyond what chance puts into a cell.
-        self.listed = np.maximum(0, counts - 2 * counts.mean() - 1)
+        #: Other documents to expect for each: those beyond what chance puts into a cell, and a few unseen ones.
+        self.listed = np.maximum(0, counts - 2 * counts.mean() - 1) + 0.1
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         return self.order[hashes >> np.uint64(64 - COUNT_BITS)] | hashes & np.uint64((1 << 58) - 1)
@@ -86,8 +86,6 @@ class RareFirst:
         """
         most = min(_MOST_SHARED, len(hashes) - prefix + 1)
         listed = np.cumsum(self.listed[hashes[:prefix + most - 1] >> np.uint64(64 - COUNT_BITS)])[prefix - 1:]
-        if not listed[-1]:
-            return 1
         n = np.arange(1, most + 1)
         return int(np.argmin(listed * (1 + _COMPARE / n) + n)) + 1
 
