@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node each node can reach: ``node`` and ``component``.
 
     ``links`` has two columns of nodes; their order, repeats, nulls and
-    links of a node to itself don't matter, and nodes without links aren't
-    returned.  Links are turned to ever smaller neighbours until all point
+    links of a node to itself don't matter.  Nodes that are the smallest of
+    their component, alone or not, have no row.  Links are turned to ever smaller neighbours until all point
     at the smallest of their component, in about as many rounds as the
     logarithm of its width.
     """

@@ -100,6 +100,8 @@ def near_vectors(rows: DataFrame, cosine: float = 0.9, recall: float = 0.98, see
     do vectors of different lengths.  Equal vectors are compared once and
     count as links of each other.
     """
+    rows = rows.select("vec_id", "embedding")
+
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             offsets = batch.column(1).offsets.to_numpy()
