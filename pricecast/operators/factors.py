@@ -106,7 +106,7 @@ def market_factor_features(daily: DataFrame, factors: DataFrame, markets: DataFr
 
 
 def coverage_summary(history: DataFrame, monthly: DataFrame, fx: DataFrame, weather: DataFrame,
-                     markets: DataFrame, festivals: DataFrame) -> DataFrame:
+                     festivals: DataFrame) -> DataFrame:
     """Rows, first and last date of each aligned source (and market counts)."""
     hist = history.agg(F.lit("history").alias("source"), F.count(F.lit(1)).alias("rows"),
                        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
@@ -119,8 +119,7 @@ def coverage_summary(history: DataFrame, monthly: DataFrame, fx: DataFrame, weat
         F.lit("fx").alias("source"), F.count(F.lit(1)).alias("rows"),
         F.min("rate_date").alias("first_date"), F.max("rate_date").alias("last_date"),
         F.lit(None).cast("long").alias("markets"))
-    known = markets.select("location").where(F.col("location").isNotNull()).distinct()
-    wth = weather.join(F.broadcast(known), "location", "left_semi").agg(
+    wth = weather.agg(
         F.lit("weather").alias("source"), F.count(F.lit(1)).alias("rows"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count_distinct("location").alias("markets"))

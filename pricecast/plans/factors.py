@@ -33,6 +33,12 @@ def factor_table(spark: SparkSession, data_dir: str, start: str = cal.DEFAULT_ST
                                   read_optional(spark, data_dir, "holidays"))
 
 
+def factor_table_for(spark: SparkSession, data_dir: str, daily: DataFrame) -> DataFrame:
+    """The factor table up to the default end or the last day of ``daily``, whichever is later."""
+    last = daily.agg(F.max("date").cast("string")).first()[0]
+    return factor_table(spark, data_dir, end=max(last or "", cal.DEFAULT_END))
+
+
 def download_link_extract(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_FILE_NAME,
                           fallback: str | None = None) -> DataFrame:
     return pay.download_link_extract(read_table(spark, data_dir, "landing_pages"), file_name, fallback)
@@ -73,18 +79,15 @@ def daily_factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_factor_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     w = weather(spark, data_dir)
-    known = read_table(spark, data_dir, "markets").select("location").where(F.col("location").isNotNull())
     # Column names must be fixed before planning; the location list is a small dimension.
-    locations = sorted(r.location for r in known.join(w.select("location").distinct(), "location",
-                                                      "left_semi").distinct().collect())
+    locations = sorted(r.location for r in w.where(F.col("location").isNotNull()).select("location").distinct().collect())
     return fac.daily_factor_wide(factor_table(spark, data_dir), w, locations)
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     festivals = cal.festival_calendar(cal.calendar_spine(spark), read_optional(spark, data_dir, "holidays"))
     return fac.coverage_summary(history(spark, data_dir), monthly_benchmark(spark, data_dir),
-                                fx_rates(spark, data_dir), weather(spark, data_dir),
-                                read_table(spark, data_dir, "markets"), festivals)
+                                fx_rates(spark, data_dir), weather(spark, data_dir), festivals)
 
 
 def factor_freshness(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -219,7 +222,6 @@ UNION ALL
 SELECT 'fx', count(*), min(rate_date), max(rate_date), NULL FROM fx WHERE rate IS NOT NULL
 UNION ALL
 SELECT 'weather', count(*), min(date), max(date), count(DISTINCT location) FROM w
-WHERE location IN (SELECT location FROM markets WHERE location IS NOT NULL)
 UNION ALL
 SELECT 'festival', count(*), min(date), max(date), NULL FROM f WHERE is_festival_window = 1
 """

@@ -12,7 +12,7 @@ from pricecast.operators import features as feat
 from pricecast.operators import seasonality as season
 from pricecast.operators import summaries as summ
 from pricecast.plans.common import DAILY_SQL, DEFAULT_AS_OF, HISTORY_SQL, daily_prices, history, shared_daily_prices
-from pricecast.plans.factors import factor_table, weather
+from pricecast.plans.factors import factor_table_for, weather
 from pricecast.sources.tables import read_table
 
 
@@ -37,8 +37,8 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_factors(spark: SparkSession, data_dir: str, daily: DataFrame | None = None) -> DataFrame:
-    daily = daily if daily is not None else daily_prices(spark, data_dir)
-    return fac.market_factor_features(daily, factor_table(spark, data_dir), _markets(spark, data_dir),
+    daily = daily if daily is not None else shared_daily_prices(spark, data_dir)
+    return fac.market_factor_features(daily, factor_table_for(spark, data_dir, daily), _markets(spark, data_dir),
                                       weather(spark, data_dir))
 
 

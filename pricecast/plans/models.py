@@ -19,9 +19,9 @@ from pricecast.operators import forecast as fc
 from pricecast.operators import modeling as mdl
 from pricecast.operators.panel import feature_table
 from pricecast.plans.common import DEFAULT_AS_OF, shared_daily_prices
-from pricecast.plans.factors import factor_table, weather
+from pricecast.plans.factors import factor_table_for, weather
 from pricecast.session import shared_dir
-from pricecast.sources.tables import read_table
+from pricecast.sources.tables import files_version, read_table
 
 _WRITTEN: dict[tuple, str] = {}
 
@@ -45,7 +45,7 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
         daily = shared_daily_prices(spark, data_dir)
         markets = read_table(spark, data_dir, "markets")
         peer = feat.peer_market_price(daily, markets)
-        return feature_table(daily, factor_table(spark, data_dir), markets, weather(spark, data_dir), peer,
+        return feature_table(daily, factor_table_for(spark, data_dir, daily), markets, weather(spark, data_dir), peer,
                              feat.history_origin(daily))
     return _once(spark, data_dir, "market-feature-table", build)
 
@@ -64,7 +64,8 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
+    """Changes with every input file, so results follow the data within a session."""
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), name, files_version(spark, data_dir))
 
 
 def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +126,19 @@ def top_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.top_feature_ranking(registry(spark, data_dir))
 
 
-def _horizon(spark, data_dir, as_of):
+def _until(rows: DataFrame, as_of: str) -> DataFrame:
+    """History as it was known on the day of the forecast."""
+    return rows.where(F.col("date") <= F.to_date(F.lit(as_of)))
+
+
+def _horizon(spark, data_dir, as_of, steps=10):
     return cal.tender_horizon(read_table(spark, data_dir, "markets"), read_table(spark, data_dir, "holidays"),
-                              as_of)
+                              as_of, steps)
 
 
 def future_feature_row(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Model inputs of each scheduled, modelled market's next tender."""
-    f = features(spark, data_dir)
+    f = _until(features(spark, data_dir), as_of)
     reg = registry(spark, data_dir)
     ok = reg.where(F.col("model").isNotNull()).select("market")
     first = _horizon(spark, data_dir, as_of).where(F.col("step") == 1).join(ok, "market", "left_semi")
@@ -143,20 +149,20 @@ def future_feature_row(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
 
 def horizon(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, steps: int = 10) -> DataFrame:
     def build():
-        return fc.horizon_forecast(features(spark, data_dir), _horizon(spark, data_dir, as_of),
+        return fc.horizon_forecast(_until(features(spark, data_dir), as_of), _horizon(spark, data_dir, as_of, steps),
                                    registry(spark, data_dir), read_table(spark, data_dir, "markets"),
                                    _origin(spark, data_dir), steps)
     return _once(spark, data_dir, f"horizon-{as_of}-{steps}", build)
 
 
-def recursive_horizon_forecast(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    h = horizon(spark, data_dir, as_of)
+def recursive_horizon_forecast(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, steps: int = 10) -> DataFrame:
+    h = horizon(spark, data_dir, as_of, steps)
     return h.select("market", "step", "tender_date", F.bround("price").cast("long").alias("modal"), "festival")
 
 
 def next_tender_forecast(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     h = horizon(spark, data_dir, as_of).where(F.col("step") == 1)
-    known = fc.last_known(features(spark, data_dir)).select("market", "last_modal")
+    known = fc.last_known(_until(features(spark, data_dir), as_of)).select("market", "last_modal")
     rows = h.join(known, "market")
     change = F.bround("price").cast("long") - F.bround("last_modal").cast("long")
     pct = F.when(F.col("last_modal") == 0, F.lit(0.0)).otherwise(

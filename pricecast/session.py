@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "pricecast", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC time.
 
-    On a cluster leave ``master`` to the launcher and raise
-    ``shuffle_partitions``; adaptive execution coalesces small partitions and
-    splits skewed ones at run time either way.
+    ``master`` and ``shuffle_partitions`` are set only when given; on a
+    cluster the launcher decides them.  Adaptive execution coalesces small
+    partitions and splits skewed ones at run time either way.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -26,6 +24,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

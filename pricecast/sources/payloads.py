@@ -137,13 +137,14 @@ def benchmark_monthly_prices(extracted: DataFrame) -> DataFrame:
     return rows.groupBy("workbook", "month").agg(best.alias("price_usd_per_mt"))
 
 
-HREF = r"""href\s*=\s*["']([^"']*)["']"""
+#: An attribute of that very name, in any case, whose value ends at the quote that began it.
+HREF = r"""(?is)(?<![\w-])href\s*=\s*(["'])(.*?)\1"""
 HOST = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)"
 
 
 def download_link_extract(pages: DataFrame, file_name: str, fallback: str | None = None) -> DataFrame:
     """First ``href`` ending with ``file_name``, made absolute against the page url."""
-    hrefs = F.regexp_extract_all("html", F.lit(HREF), 1)
+    hrefs = F.regexp_extract_all("html", F.lit(HREF), 2)
     hit = F.try_element_at(F.filter(hrefs, lambda h: h.endswith(F.lit(file_name))), F.lit(1))
     absolute = (
         F.when(hit.startswith("//"), F.concat(F.lit("https:"), hit))

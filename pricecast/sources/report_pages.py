@@ -135,11 +135,13 @@ def report_page_extract(pages: DataFrame, table_id: str = "report_grid", summary
 def as_landed_quotes(extracted: DataFrame, batch: int) -> DataFrame:
     """Extracted rows shaped as a landed quote batch; ``seq`` orders page then row.
 
-    ``page_id`` and ``row_pos`` are kept as lineage of each landed row.
+    ``seq`` numbers the sorted partitions one after the other, so it is
+    unique for any page ids and page lengths.  ``page_id`` and ``row_pos``
+    are kept as lineage of each landed row.
     """
-    seq = (F.col("page_id") * F.lit(1_000_000) + F.col("row_pos")).cast("long")
-    return extracted.select(
-        F.lit(batch).cast("long").alias("batch"), seq.alias("seq"),
+    ordered = extracted.repartitionByRange("page_id", "row_pos").sortWithinPartitions("page_id", "row_pos")
+    return ordered.select(
+        F.lit(batch).cast("long").alias("batch"), F.monotonically_increasing_id().alias("seq"),
         "date", "market", "district", "variety", "grade", "arrivals", "min_price", "max_price", "modal",
         "unit", "query_market", "query_month", "query_year", "page_id", "row_pos",
     )

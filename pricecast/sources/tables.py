@@ -133,6 +133,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def files_version(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes when any file of the landed tables is added, removed or rewritten."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    seen = []
+    for name in SCHEMAS:
+        if _exists(spark, table_path(data_dir, name)):
+            files = fs.listFiles(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name)), True)
+            while files.hasNext():
+                f = files.next()
+                seen.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(tuple(sorted(seen)))
+
+
 def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that may be missing; a missing one is an empty table."""
     path = table_path(data_dir, name)
