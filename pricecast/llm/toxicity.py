@@ -74,8 +74,11 @@ def train(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000) -> np
             features, owners = hashed_features(batch.column(2))
             features = features[np.argsort(owners, kind="stable")]
             ends = np.cumsum(np.bincount(owners, minlength=batch.num_rows))
-            for own, label in zip(np.split(features, ends[:-1]), batch.column(1).to_pylist(), strict=True):
-                examples.append((np.unique(np.append(own, 0)).astype(np.int32), label))
+            distinct = [np.unique(np.append(own, 0)) for own in np.split(features, ends[:-1])]
+            # One array for the batch, not one for each text: the worker can give it back in full.
+            together = np.concatenate(distinct).astype(np.int32)
+            parts = np.split(together, np.cumsum([len(d) for d in distinct])[:-1])
+            examples.extend(zip(parts, batch.column(1).to_pylist(), strict=True))
         found = fit(examples)
         at = np.flatnonzero(found)
         yield pa.record_batch([pa.array(at), pa.array(found[at])], names=["feature", "weight"])

@@ -50,6 +50,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most_bytes, "right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()  # workers live on for other tasks
 
 
 class Words(NamedTuple):
