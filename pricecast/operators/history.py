@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.parsing import clean_market, parse_date, parse_number, strip
+from pricecast.session import shared_dir
 
 KEY = ["date", "market", "variety", "grade"]
 MEASURES = ["arrivals", "min_price", "max_price", "modal"]
@@ -189,6 +190,7 @@ def history_export(history: DataFrame, partitions: int | None = None) -> DataFra
     order = ["market", "date", "variety", "grade"]
     spark = history.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)  # the checkpoint needs one
     ranged = (
         history.select(*EXPORT_COLUMNS)
         .repartitionByRange(n, *order)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -37,11 +39,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Taken from the context's checkpoint folder, which Spark fills from
-    ``spark.checkpoint.dir``.  Jobs that write state refuse to run without
+    ``spark.checkpoint.dir``.  In local mode an unset one becomes a new
+    temporary folder.  On a cluster, jobs that write state refuse to run without
     one, so that nothing lands on a machine-local disk of a cluster node.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not path and sc.master.split("[")[0] == "local":  # one machine runs everything, so its own folder is shared
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pricecast-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder before running jobs that write state")
