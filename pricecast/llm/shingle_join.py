@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.llm.components import connected_components
@@ -104,7 +104,8 @@ def _prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
                 own, at = np.unique(keys[a:b], return_index=True)
                 need, prefix = 1, len(own) + (-percent * len(own) // 100) + 1
                 if len(own):
-                    need = rare_first.shared(hashes[a:b][at], prefix)
+                    same_size = len(own) + (-2 * percent * len(own) // (100 + percent)) + 1  # most partners' prefix is no longer
+                    need = rare_first.shared(hashes[a:b][at], same_size)
                 sizes.append(len(own))
                 sums.append(int(scrambled(own).sum().astype(np.int64)))
                 needs.append(need)
@@ -148,6 +149,11 @@ def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         both * (100 + percent) >= percent * (F.size("set_a") + F.size("set_b"))).select("a", "b")
 
 
+def _size_class(size: Column) -> Column:
+    """Sets of one class differ in size by at most a twentieth."""
+    return F.floor(F.log(size.cast("double")) * 20)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -181,15 +187,27 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     groups = connected_components(near)
     grouped = lists.drop("head").join(groups, lists["doc_id"] == groups["node"], "left").select(
         "shingle", "place", "doc_id", "size", "need", F.coalesce("component", "doc_id").alias("group"))
-    mixed = written(grouped.select("*", F.min("group").over(by_shingle).alias("low"), F.max("group").over(by_shingle).alias("high"))
-                    .where("low < high").drop("low", "high"), "mixed-lists")
-    held = mixed.select("shingle", "group").distinct()
-    meeting = held.withColumnRenamed("group", "group_a").join(held.withColumnRenamed("group", "group_b"), "shingle").where("group_a < group_b")
-    side = lambda n: mixed.select("shingle", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "place", "size", "need", "group")))
+    mixed = grouped.select("*", F.min("group").over(by_shingle).alias("low"), F.max("group").over(by_shingle).alias("high")).where("low < high")
+
+    # The later a shingle stands in a set, the smaller must be a partner that shares none before: each place admits a range of sizes.
+    largest = F.least(F.expr(f"size * 100 div {percent}"), F.expr(f"(size - place + need - 1) * {100 + percent} div {percent} - size"))
+    smallest = F.expr(f"(size * {percent} + 99) div 100")
+    own, other = _size_class(F.col("size")), F.col("other")
+    sized = (mixed.withColumn("smallest", smallest).withColumn("largest", largest).where("smallest <= largest")
+             .select("shingle", "place", "doc_id", "size", "need", "group", own.alias("own"),
+                     F.explode(F.sequence(_size_class(F.col("smallest")), _size_class(F.col("largest")))).alias("other"))
+             .withColumn("lesser", F.least("own", other)).withColumn("greater", F.greatest("own", other)))
+    met = Window.partitionBy("shingle", "lesser", "greater")
+    ends = lambda c: F.struct(F.min(c).over(met).alias("low"), F.max(c).over(met).alias("high"))
+    sized = written(sized.select("*", ends("group").alias("groups"), ends("own").alias("classes"))
+                    .where("groups.low < groups.high AND classes.low = lesser AND classes.high = greater").drop("groups", "classes", "other"), "sized-lists")
+    side = lambda n: sized.select("shingle", "lesser", "greater", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "place", "size", "need", "group", "own")))
     # Sets that are sorted alike share nothing more before the last place they share, and at most all that comes after it.
     after = F.least(F.first("size_a") - F.max("place_a"), F.first("size_b") - F.max("place_b")) - 1
-    pairs = (meeting.join(side("a"), ["shingle", "group_a"]).join(side("b"), ["shingle", "group_b"])
-             .where(f"size_a * 100 >= size_b * {percent} AND size_b * 100 >= size_a * {percent}")
+    rest = "least(need_a, need_b) - 1 + least(size_a - place_a, size_b - place_b)"
+    pairs = (side("a").join(side("b"), ["shingle", "lesser", "greater"])
+             .where("group_a != group_b AND (own_a < own_b OR own_a = own_b AND doc_id_a < doc_id_b)")
+             .where(f"({rest}) * {100 + percent} >= (size_a + size_b) * {percent}")
              .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
              .agg(F.count("*").alias("shared"), F.min(F.least("need_a", "need_b")).alias("need"), after.alias("after"),
                   (F.first("size_a") + F.first("size_b")).alias("sizes"))
