@@ -30,14 +30,7 @@ def test_components(spark):
     assert found == {**dict.fromkeys(range(1, 41), 0), 101: 100}
 
 
-def test_near_duplicates(spark):
-    texts = list(ODD)
-    for seed in range(6):
-        base = words(seed, 60)
-        for change in range(7):
-            texts.append(" ".join(base[:50 - change] + words(100 * seed + change, 2 * change) + base[50:]))
-    texts += [texts[-1], texts[-1].upper(), "a  b\tc d"]
-    rows = [(i, t, "kept") for i, t in enumerate(texts)] + [(None, "no id", "x")]
+def groups_by_brute_force(texts):
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
@@ -46,9 +39,32 @@ def test_near_duplicates(spark):
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
+
+
+def test_near_duplicates(spark):
+    texts = list(ODD)
+    for seed in range(6):
+        base = words(seed, 60)
+        for change in range(7):
+            texts.append(" ".join(base[:50 - change] + words(100 * seed + change, 2 * change) + base[50:]))
+    texts += [texts[-1], texts[-1].upper(), "a  b\tc d"]
+    rows = [(i, t, "kept") for i, t in enumerate(texts)] + [(None, "no id", "x")]
+    expected = groups_by_brute_force(texts)
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, size string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {
-        **{i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}, None: (1, None)}
+        **expected, None: (1, None)}
+
+
+def test_one_family_of_many_sizes(spark):
+    rng, base, texts = np.random.default_rng(5), words(9, 90), []
+    for n in range(150):
+        text = base[:90 - n % 25]
+        for at in rng.integers(0, len(text), n % 7):
+            text[at] = f"new{n}" if n % 2 else f"w{at}"
+        texts.append(" ".join(text))
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_brute_force(texts)
 
 
 def test_secrets(spark):
