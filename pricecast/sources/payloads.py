@@ -72,12 +72,11 @@ def weather_flatten(payloads: DataFrame) -> DataFrame:
 
 
 def weather_array_mismatches(payloads: DataFrame) -> DataFrame:
-    """Payloads whose value arrays differ in length from their date array."""
-    arrays = _weather_arrays(payloads)
-    n = F.coalesce(F.size("time"), F.lit(0))
-    return arrays.select(
+    """Payloads whose value arrays differ in length from their date array; an absent array has length 0."""
+    length = lambda name: F.coalesce(F.array_size(name), F.lit(0))
+    return _weather_arrays(payloads).select(
         "payload_id", "location",
-        n.alias("days"), F.size("rain").alias("rainfall_values"), F.size("temp").alias("temperature_values"),
+        length("time").alias("days"), length("rain").alias("rainfall_values"), length("temp").alias("temperature_values"),
     ).where((F.col("rainfall_values") != F.col("days")) | (F.col("temperature_values") != F.col("days")))
 
 

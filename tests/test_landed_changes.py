@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricecast.operators import factors as fac
 from pricecast.plans import factors, features, history, models, streams
-from pricecast.sources.payloads import download_link_extract
+from pricecast.sources.payloads import download_link_extract, weather_array_mismatches
 from pricecast.sources.report_pages import EXTRACT_COLUMNS, as_landed_quotes
 from pricecast.sources.tables import read_table
 
@@ -82,3 +82,12 @@ def test_landed_rows_of_any_page_have_their_own_order(spark):
 def test_download_links(spark, html, link):
     pages = spark.createDataFrame([(1, "https://x.org/page", html)], "page_id long, url string, html string")
     assert download_link_extract(pages, "f.xlsx").first().download_url == link
+
+
+def test_absent_weather_arrays_count_as_empty(spark):
+    days = '"time":["2024-01-01","2024-01-02"]'
+    bodies = ['{"daily":{%s,"precipitation_sum":[1,null],"temperature_2m_mean":[20,21]}}' % days,
+              '{"daily":{%s,"precipitation_sum":[1]}}' % days, '{}', None]
+    payloads = spark.createDataFrame([(i, "Here", None, b) for i, b in enumerate(bodies)],
+                                     "payload_id long, location string, fetched_at timestamp, body string")
+    assert [tuple(r) for r in weather_array_mismatches(payloads).collect()] == [(1, "Here", 2, 1, 0)]
