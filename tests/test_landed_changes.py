@@ -14,6 +14,7 @@ from pricecast.plans import factors, features, history, models, streams
 from pricecast.sources.payloads import download_link_extract, weather_array_mismatches
 from pricecast.sources.report_pages import EXTRACT_COLUMNS, as_landed_quotes
 from pricecast.sources.tables import read_table
+from pricecast.streaming.ingest import apply_quote_batch, read_audit
 
 
 @pytest.fixture()
@@ -91,3 +92,13 @@ def test_absent_weather_arrays_count_as_empty(spark):
     payloads = spark.createDataFrame([(i, "Here", None, b) for i, b in enumerate(bodies)],
                                      "payload_id long, location string, fetched_at timestamp, body string")
     assert [tuple(r) for r in weather_array_mismatches(payloads).collect()] == [(1, "Here", 2, 1, 0)]
+
+
+def test_older_rows_that_land_last_are_late(spark, data_root, tmp_path):
+    quote = read_table(spark, os.path.join(data_root, "sf0.001"), "quotes").limit(1)
+    versions = {"date": "03/02/2020", "market": "Here", "variety": "Milling", "grade": "A", "min_price": "100", "max_price": "300"}
+    for epoch, (batch, modal) in enumerate([(5, "200"), (3, "150"), (6, "210")]):
+        row = quote.withColumns({k: F.lit(v) for k, v in (versions | {"modal": modal}).items()}).withColumn("batch", F.lit(batch).cast("long"))
+        apply_quote_batch(spark, row, epoch, str(tmp_path))
+    assert {r.batch: (r.added, r.updated, r.unchanged, r.late) for r in read_audit(spark, str(tmp_path)).collect()} == {
+        5: (1, 0, 0, 0), 3: (0, 0, 0, 1), 6: (0, 1, 0, 0)}
