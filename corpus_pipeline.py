@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm.decontamination import mark_passages, without_passages
-from pricecast.llm.mixing import mix_sources
+from pricecast.llm.mixing import repeat_documents
 from pricecast.llm.queries import WORD, repeating_weights, toxicity_model
 from pricecast.llm.shingle_join import near_duplicates
 from pricecast.llm.storage import new_folder, written
@@ -50,10 +50,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their weights, none over two epochs."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    mixed = mix_sources(docs.select("doc_id", "source", size.alias("size")), repeating_weights(docs))
-    times = written(mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("repeats").alias("_times")).where("_times > 0"), "repeats")
-    taken = docs.join(times, docs["doc_id"].eqNullSafe(times["_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    return repeat_documents(docs, size, repeating_weights(docs))
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

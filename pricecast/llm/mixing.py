@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.llm.storage import written
@@ -37,25 +37,34 @@ def source_targets(sources: DataFrame, total: float, most_epochs: float = 2.0) -
     return sources.withColumn("target", share)
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, most_epochs: float = 2.0,
-                seed: int = 0) -> DataFrame:
-    """How often to take each document so that the sources meet their weights.
+def _mark(seed: int) -> Column:
+    """A document's place in the random order of its source."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
 
-    ``docs`` has doc_id, source and size; ``weights`` has source and weight.
-    Returns those columns of ``docs`` with source_size, target and
-    ``repeats``.  The mix holds ``total_share`` times the corpus.
 
-    A source is repeated as a whole for each full epoch of its target.  The
-    fraction left is a seeded random part: documents in the order of a hash,
-    up to the words still needed, and one last document that fits the rest
-    best.  Null is a source like any other.  Documents without size, and
-    sources without weight, follow the same rule and add no words.  Reruns
-    agree, as equal rows are alike.
+def _bucket(mark: Column) -> Column:
+    return F.shiftright(mark, 63 - _BUCKET_BITS)
+
+
+def _before_cut(mark: Column, plan: Column) -> Column:
+    """Whether the fraction of an epoch takes a document, but for the last one."""
+    return (plan["need"] > 0) & (
+        plan["edge"].isNull() | (_bucket(mark) < plan["edge"]) | F.coalesce(mark <= plan["cut"], F.lit(False)))
+
+
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add each row's source ``_mix_plan``.  No text is shuffled while the plan is small enough for Spark to broadcast."""
+    return rows.join(plan, rows["source"].eqNullSafe(plan["_mix_source"])).drop("_mix_source")
+
+
+def _mix_plan(docs: DataFrame, weights: DataFrame, total_share: float, most_epochs: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` in random order, and per source how much of that order the mix takes.
+
+    The plan has the columns ``_mix_source`` and ``_mix_plan``.
     """
     sized = written(docs.select(
         "doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1).alias("mark"),
-        F.monotonically_increasing_id().alias("row")), "mix-rows")
+        _mark(seed).alias("mark"), F.monotonically_increasing_id().alias("row")), "mix-rows")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     given = weights.select(F.col("source").alias("name"), "weight")
     sources = written(sources.join(given, F.col("source").eqNullSafe(F.col("name")), "left").drop("name"), "mix-sources")
@@ -67,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, m
     plan = plan.withColumn("need", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
 
     # Where the fraction ends in hash order: first the bucket, then the mark within it.
-    bucket = F.shiftright("mark", 63 - _BUCKET_BITS)
+    bucket = _bucket(F.col("mark"))
     so_far = Window.partitionBy("source").orderBy("bucket")
     filled = sized.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
     filled = filled.withColumn("upto", F.sum("words").over(so_far))
@@ -83,17 +92,51 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, m
     def with_source(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right, left["source"].eqNullSafe(right["name"]), "left").drop("name")
 
-    plan = written(with_source(with_source(plan, edge), cut), "mix-plan").withColumnRenamed("source", "name")
-    first_part = (F.col("need") > 0) & (
-        F.col("edge").isNull() | (bucket < F.col("edge")) | F.coalesce(F.col("mark") <= F.col("cut"), F.lit(False)))
-    chosen = with_source(sized, plan).withColumn("extra", first_part)
+    plan = written(with_source(with_source(plan, edge), cut), "mix-plan")
+    limits = plan.select(F.col("source").alias("_mix_source"), F.struct("need", "edge", "cut").alias("_mix_plan"))
+    chosen = _with_plan(sized, limits).withColumn("extra", _before_cut(F.col("mark"), F.col("_mix_plan")))
     missing = chosen.groupBy("source").agg(
-        (F.first("need") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("missing"))
+        (F.first("_mix_plan.need") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("missing"))
     missing = written(missing.withColumnRenamed("source", "name"), "mix-missing")
     off = F.abs(F.col("size") - F.col("missing"))
     last = with_source(chosen.where(~F.col("extra")), missing).where(off < F.col("missing")).groupBy("source").agg(
-        F.min_by("row", F.struct(off, "mark", "row")).alias("last"))
-    chosen = with_source(chosen, last.withColumnRenamed("source", "name"))
-    taken = F.col("extra") | F.coalesce(F.col("row") == F.col("last"), F.lit(False))
-    return chosen.select("doc_id", "source", "size", "source_size", "target",
-                         (F.col("whole") + taken.cast("int")).cast("int").alias("repeats"))
+        F.min_by(F.struct("mark", "row"), F.struct(off, "mark", "row")).alias("last"))
+    plan = with_source(plan, last.withColumnRenamed("source", "name"))
+    return sized, written(plan.select(F.col("source").alias("_mix_source"), F.struct(
+        "source_size", "target", "whole", "need", "edge", "cut", "last").alias("_mix_plan")), "mix-limits")
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, most_epochs: float = 2.0,
+                seed: int = 0) -> DataFrame:
+    """How often to take each document so that the sources meet their weights.
+
+    ``docs`` has doc_id, source and size; ``weights`` has source and weight.
+    Returns those columns of ``docs`` with source_size, target and
+    ``repeats``.  The mix holds ``total_share`` times the corpus.
+
+    A source is repeated as a whole for each full epoch of its target.  The
+    fraction left is a seeded random part: documents in the order of a hash,
+    up to the words still needed, and one last document that fits the rest
+    best.  Null is a source like any other.  Documents without size, and
+    sources without weight, follow the same rule and add no words.  Reruns
+    agree, as equal rows are alike.
+    """
+    sized, plan = _mix_plan(docs, weights, total_share, most_epochs, seed)
+    of = F.col("_mix_plan")
+    taken = _before_cut(F.col("mark"), of) | F.coalesce(F.col("row") == of["last"]["row"], F.lit(False))
+    return _with_plan(sized, plan).select("doc_id", "source", "size", "_mix_plan.source_size", "_mix_plan.target",
+                                          (of["whole"] + taken.cast("int")).cast("int").alias("repeats"))
+
+
+def repeat_documents(docs: DataFrame, size: Column, weights: DataFrame, total_share: float = 1.5, most_epochs: float = 2.0,
+                     seed: int = 0) -> DataFrame:
+    """The mix itself: whole rows of ``docs``, each as often as ``mix_sources`` takes it.
+
+    ``size`` is computed from a row of ``docs``.  Rows with the same source
+    and id, or without an id, are taken equally often.
+    """
+    plan = _mix_plan(docs.select("doc_id", "source", size.alias("size")), weights, total_share, most_epochs, seed)[1]
+    of = F.col("_mix_plan")
+    taken = _before_cut(_mark(seed), of) | F.coalesce(_mark(seed) == of["last"]["mark"], F.lit(False))
+    times = (of["whole"] + taken.cast("int")).cast("int")
+    return _with_plan(docs, plan).withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(True), times))).select(docs.columns)

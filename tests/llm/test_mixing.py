@@ -1,6 +1,9 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
-from pricecast.llm.mixing import mix_sources, source_targets
+from pricecast.llm.mixing import mix_sources, repeat_documents, source_targets
 
 
 def test_excess_of_full_sources_goes_to_the_others(spark):
@@ -36,7 +39,19 @@ def test_sources_meet_their_targets(spark, rows):
     assert all(abs(taken[s] - target[s]) <= 2 for s in target), (taken, target)
 
 
+def test_documents_are_repeated_as_planned(spark):
+    rows = [(i, f"s{i % 3}" if i % 4 else None, "w " * (i % 11), i) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, need int")
+    size = F.char_length("text") / 2
+    weights = spark.createDataFrame([("s0", 1.0), ("s1", 4.0), ("s2", 0.0), (None, 1.0)], "source string, weight double")
+    planned = mix_sources(docs.select("doc_id", "source", size.alias("size")), weights)
+    mixed = repeat_documents(docs, size, weights)
+    assert mixed.columns == docs.columns
+    assert Counter(map(tuple, mixed.collect())) == Counter({rows[r.doc_id]: r.repeats for r in planned.collect() if r.repeats})
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, size long")
     weights = spark.createDataFrame([], "source string, weight double")
     assert mix_sources(docs, weights).collect() == []
+    assert repeat_documents(docs, F.col("size"), weights).collect() == []
