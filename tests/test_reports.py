@@ -3,8 +3,12 @@
 import datetime as dt
 import json
 import os
+import shutil
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from pricecast.operators import history as ops
 from pricecast.operators import reports as rep
 from pricecast.operators import store
@@ -108,3 +112,35 @@ def test_upsert_is_idempotent_and_keeps_newest(spark):
     twice = apply(second)
     assert once == twice
     assert [(r.date, r.modal, r.batch) for r in once] == [(D(2024, 2, 1), 120.0, 3), (D(2024, 2, 2), 101.0, 1)]
+
+
+def test_upsert_finishes_an_interrupted_one(spark, tmp_path, monkeypatch):
+    path, staging = str(tmp_path / "history"), str(tmp_path / "staging")
+
+    def upsert(*quotes):
+        rows = [(D(2024, month, day), "M", "MILLING", "FAQ", modal, batch) for month, day, modal, batch in quotes]
+        rows = spark.createDataFrame(rows, "date date, market string, variety string, grade string, modal double, batch long")
+        types = {f.name: f.dataType for f in store.HISTORY_SCHEMA}
+        rows = rows.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in ops.HISTORY_COLUMNS if c not in rows.columns])
+        store.upsert_history(spark, rows.withColumn("seq", F.lit(1).cast("long")), path, staging)
+
+    def stored():
+        return sorted(tuple(r) for r in store.read_history(spark, path).select("date", "modal", "batch").collect())
+
+    def dies(rows, target):
+        # Stands for a job that dies after it removed an old month and before it put the new one in place.
+        shutil.rmtree(f"{target}/month_start=2024-02-01")
+        raise RuntimeError("lost")
+
+    upsert((1, 5, 10.0, 1), (2, 5, 20.0, 1), (2, 6, 21.0, 1), (3, 5, 30.0, 1))
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_write_months", dies)
+        with pytest.raises(RuntimeError):
+            upsert((1, 5, 11.0, 2), (2, 5, 22.0, 2))
+    assert len(stored()) == 2
+    upsert((2, 7, 23.0, 3))
+    want = [(D(2024, 1, 5), 11.0, 2), (D(2024, 2, 5), 22.0, 2), (D(2024, 2, 6), 21.0, 1), (D(2024, 2, 7), 23.0, 3), (D(2024, 3, 5), 30.0, 1)]
+    assert stored() == want
+    upsert((2, 7, 24.0, 4))  # what was finished once isn't applied again over newer rows
+    assert stored() == [*want[:3], (D(2024, 2, 7), 24.0, 4), want[4]]
+    assert len(os.listdir(staging)) == 1
