@@ -6,7 +6,8 @@ appended to the market's recent rows and the shared window expressions
 compute its lags and rolling statistics.  The recursive horizon repeats
 this: each step appends its *unrounded* predicted price, so later steps'
 lags and rolling statistics see it.  Factors stay at their last known
-values and arrivals repeat the last value.
+values and arrivals repeat the last value.  Weather can't be known ahead,
+so its mean over the latest rows stands for it.
 
 State per market is small (the last 12 rows plus predictions), the loop
 runs a fixed number of rounds, and each round's output is checkpointed to
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pricecast.operators.features import LAG_COLUMNS, ROLLING_COLUMNS, history_features
 from pricecast.operators.modeling import score_rows
 from pricecast.operators.panel import calendar_exprs
+from pricecast.operators.summaries import last_non_null, trailing_summary
 
 TAIL_ROWS = 12  # the longest look-back of any price feature
 FROZEN = ["benchmark_usd_per_mt", "usd_inr_rate", "rainfall_mm", "temp_c", "rainfall_roll_90",
@@ -30,15 +32,32 @@ FROZEN = ["benchmark_usd_per_mt", "usd_inr_rate", "rainfall_mm", "temp_c", "rain
 
 
 def last_known(features: DataFrame) -> DataFrame:
-    """Per market: last price, arrivals and date, and the last non-null factor values."""
-    def lnn(c):
-        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("date"))).alias(c)
+    """Per market: last price, arrivals and date."""
     return features.groupBy("market").agg(
         F.max("date").alias("last_date"),
         F.max_by("modal", "date").alias("last_modal"),
-        F.max_by("arrivals", "date").alias("last_arrivals"),
-        *[lnn(c) for c in FROZEN],
-    )
+        F.max_by("arrivals", "date").alias("last_arrivals"))
+
+
+def frozen_inputs(features: DataFrame) -> DataFrame:
+    """``last_known`` and the factors that every step of a forecast uses.
+
+    Weather is the mean of the market's latest 30 rows.  The peer price is
+    the newest of any other market, also when that is newer than the
+    market's own last row; of several on one day, the last market by name
+    counts, as in training.  Other factors keep their last known value.
+    """
+    last = last_known(features)
+    # One of the two newest markets differs from any given one.
+    newest = last.select(F.struct("last_date", "market", "last_modal").alias("row")).orderBy(F.desc("row")).limit(2)
+    newest = newest.agg(F.sort_array(F.collect_list("row"), asc=False).alias("newest"))
+    others = F.filter("newest", lambda row: row["market"] != F.col("market"))
+    weather = trailing_summary(features).select(
+        "market", F.col("rainfall_mean_30").alias("rainfall_mm"), F.col("temp_mean_30").alias("temp_c"))
+    kept = [c for c in FROZEN if c not in ("rainfall_mm", "temp_c", "peer_price")]
+    factors = features.groupBy("market").agg(*[last_non_null(c).alias(c) for c in kept])
+    return (last.join(factors, "market").join(weather, "market").crossJoin(F.broadcast(newest))
+            .withColumn("peer_price", F.get(others, F.lit(0))["last_modal"]).drop("newest"))
 
 
 def recent_tail(features: DataFrame, k: int = TAIL_ROWS) -> DataFrame:
@@ -84,7 +103,7 @@ def horizon_forecast(features: DataFrame, horizon: DataFrame, registry: DataFram
     scorer = scorer or (lambda rows: score_rows(rows, registry))
     ok = registry.where(F.col("model").isNotNull()).select("market")
     horizon = horizon.join(ok, "market", "left_semi")
-    known = last_known(features)
+    known = frozen_inputs(features).checkpoint()
     tail = recent_tail(features).join(ok, "market", "left_semi").checkpoint()
     n = steps or 10
     out = None

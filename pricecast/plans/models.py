@@ -142,7 +142,7 @@ def future_feature_row(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     reg = registry(spark, data_dir)
     ok = reg.where(F.col("model").isNotNull()).select("market")
     first = _horizon(spark, data_dir, as_of).where(F.col("step") == 1).join(ok, "market", "left_semi")
-    known = fc.last_known(f)
+    known = fc.frozen_inputs(f)
     tail = fc.recent_tail(f)
     return fc.step_features(tail, first, known, read_table(spark, data_dir, "markets"), _origin(spark, data_dir))
 

@@ -125,3 +125,21 @@ def test_recursive_steps_feed_unrounded_lags(spark):
     assert second_inputs.modal_lag_1 == pytest.approx(first)      # unrounded prediction fed back
     assert second_inputs.modal_lag_2 == pytest.approx(112.0)
     assert second_inputs.arrivals_lag_1 == pytest.approx(2.0)     # last arrivals repeat
+
+
+def test_frozen_inputs_of_a_forecast(spark):
+    start = D(2026, 1, 1)
+    rows = [("A", start + dt.timedelta(days=i), 100.0 + i, 5.0, float(i), None if i == 39 else 20.0, 7.0 if i < 30 else None) for i in range(40)]
+    rows += [("B", start + dt.timedelta(days=i), 200.0 + i, 6.0, None, 10.0, 8.0) for i in (0, 50)]
+    rows += [("C", start + dt.timedelta(days=50), 300.0, 7.0, 1.0, 10.0, 9.0)]
+    features = spark.createDataFrame(
+        rows, "market string, date date, modal double, arrivals double, rainfall_mm double, temp_c double, usd_inr_rate double")
+    features = features.select("*", *[F.lit(1.0).alias(c) for c in fc.FROZEN if c not in features.columns])
+    got = {r.market: r for r in fc.frozen_inputs(features).collect()}
+    assert got["A"].rainfall_mm == pytest.approx(sum(range(10, 40)) / 30)  # the latest 30 rows
+    assert got["A"].temp_c == 20.0 and got["A"].usd_inr_rate == 7.0
+    assert got["B"].rainfall_mm is None
+    # A's own last row is older than the peers' newest; on a tie the last name counts.
+    assert {m: r.peer_price for m, r in got.items()} == {"A": 300.0, "B": 300.0, "C": 250.0}
+    alone = fc.frozen_inputs(features.where("market = 'A'")).first()
+    assert alone.last_modal == 139.0 and alone.peer_price is None
