@@ -22,17 +22,24 @@ from pricecast.llm.storage import written
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _CLASS = re.compile(r"""\bclass\s*=\s*["']?\s*([^\s"'>]+)""", re.IGNORECASE)
 
 _TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption td th caption address summary".split())
 _CONTAINERS = set("html body main article section div ul ol dl table thead tbody tfoot tr figure details center hgroup".split())
 _ASIDE = set("head nav header footer aside form button select fieldset dialog menu".split())
-#: Words in a class, id or role that mark what isn't the article.
+#: Whole class names, ids and roles that mark what isn't the article.  Parts of a name don't: "has-sidebar" is the page beside one.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|nav\w*|menu|breadcrumbs?|header|footer|sidebar|side"
-    r"|comments?|replies|discussion|disqus|related|share|social|newsletter|subscribe|popup|modal|widget|search|login|contentinfo|complementary)(?:$|[\s_-])",
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|nav|navbar|navigation|menu|breadcrumbs?|header|footer|sidebar|side"
+    r"|comments?|replies|disqus(_thread)?|related|share|social|newsletter|subscribe|popup|modal|widget|search|login|contentinfo|complementary"
+    r"|(site|page|main|top|primary|secondary|mobile)[_-](nav|navbar|navigation|menu|footer)|site[_-]header|widget[_-]area"
+    r"|(ads?|cookies?|consent|newsletter)[_-](banner|bar|box|notice|consent|popup|modal|slot|unit|container|wrapper|signup|form)"
+    r"|comments?[_-](area|list|section|form|respond)|related[_-](posts|articles|stories|links)|(share|social)[_-](share|buttons|links|icons|bar)",
     re.IGNORECASE)
+#: Never beside the article by their names, which tell of the whole page, the article or a table's rows.
+_UNNAMED = set("html body main article h1 h2 h3 h4 h5 h6 thead tbody tfoot tr th caption".split())
+#: Names that within an article mean its title or a remark.
+_IN_ARTICLES = {"header", "banner", "notice", "notices"}
 #: Elements whose end tag may be missing, and what closes them.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 
@@ -44,6 +51,21 @@ class Block(NamedTuple):
     text: str
 
 
+def _beside_article(tag: str, attributes: str, path: str) -> bool:
+    """Whether an element below ``path`` is a menu, an advert or the like, by its tag or its names."""
+    within = "/article" in path or "/main" in path
+    if tag == "header" and within:
+        return False  # it holds the title
+    if tag in _ASIDE:
+        return True
+    if not attributes or tag in _UNNAMED:
+        return False
+    names = {kind.lower(): (a or b or c).lower().split() for kind, a, b, c in _NAMES.findall(attributes)}
+    if tag == "section" or tag in _TEXT_BLOCKS - {"td"} or "section" in names.get("class", ()):
+        names.pop("id", None)  # a link target named after a heading, such as "discussion" or "search"
+    return any(_ASIDE_NAMES.fullmatch(n) and not (within and n in _IN_ARTICLES) for found in names.values() for n in found)
+
+
 def blocks(html: str) -> list[Block]:
     """Text blocks of a page in order, without those in menus, adverts and other parts beside the article."""
     found: list[Block] = []
@@ -76,8 +98,8 @@ def blocks(html: str) -> list[Block]:
         if stack and (stack[-1][0] == "p" or stack[-1][0] in _CLOSED_BY.get(tag, ())):
             stack.pop()
         path, beside = stack[-1][1:] if stack else ("", False)
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
-        beside = beside or tag in _ASIDE and not (tag == "header" and "/article" in path) or bool(names and _ASIDE_NAMES.search(names))
+        # The end tag of head may be missing, so body starts anew.
+        beside = tag != "body" and (beside or _beside_article(tag, m[4], path))
         if tag in _CONTAINERS:
             kind = _CLASS.search(m[4])
             path += f"/{tag}" + (re.sub(r"\d+", "", "." + kind[1]) if kind else "")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.components import connected_components
 from pricecast.llm.decontamination import mark_passages, without_passages
-from pricecast.llm.page_text import extract_main_text
+from pricecast.llm.page_text import blocks, extract_main_text
 from pricecast.llm.secret_scan import RULES, find_secrets, trigram_query
 from pricecast.llm.shingle_join import near_duplicates
 from pricecast.llm.token_counts import count_tokens
@@ -137,3 +137,15 @@ def test_pages(spark):
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     text = "Title\n\nFirst & bold line\n\nSecond part"
     assert got == {1: text, 2: text, 3: "", 4: "", 5: "only text"}
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'><h1>Title</h1><p>Text</p></body>",
+    "<body><div class='elementor-element elementor-widget'><h1>Title</h1><p>Text</p></div></body>",
+    "<body><article><h1>Title</h1><section id='discussion'><p>Text</p></section></article></body>",
+    "<body><article><header class='entry-header'><h1>Title</h1></header><p>Text</p></article></body>",
+    "<head><meta charset=utf-8><body><main><h1 class=header>Title</h1><div class=section id=search data-role=menu><p>Text</p></div></main>",
+])
+def test_names_that_only_sound_like_menus_and_adverts(page):
+    aside = "<div class='site-footer'>(c)</div><div class='x ad'>Buy</div><div id=comments><p>No</p></div><p class=share>Share</p>"
+    assert [b.text for b in blocks(page + aside)] == ["Title", "Text"]
