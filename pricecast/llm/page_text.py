@@ -45,10 +45,11 @@ _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
 
 
 class Block(NamedTuple):
-    """A paragraph or the like: the path of its containers and its text."""
+    """A paragraph or the like: the path of its containers, its text, and its tag."""
 
     path: str
     text: str
+    tag: str = ""
 
 
 def _beside_article(tag: str, attributes: str, path: str) -> bool:
@@ -66,17 +67,21 @@ def _beside_article(tag: str, attributes: str, path: str) -> bool:
     return any(_ASIDE_NAMES.fullmatch(n) and not (within and n in _IN_ARTICLES) for found in names.values() for n in found)
 
 
-def blocks(html: str) -> list[Block]:
-    """Text blocks of a page in order, without those in menus, adverts and other parts beside the article."""
+def split_page(html: str) -> tuple[list[Block], set[str]]:
+    """Text blocks of a page in order, and the paths where menus, adverts and other parts beside the article have theirs."""
     found: list[Block] = []
+    aside: set[str] = set()
     stack: list[tuple[str, str, bool]] = []  # tag, path below it, beside the article
     text: list[str] = []
 
     def finish() -> None:
         if text:
             words = " ".join(unescape("".join(text)).split())
-            if words and not (stack and stack[-1][2]):
-                found.append(Block(stack[-1][1] if stack else "", words))
+            tag, path, beside = stack[-1] if stack else ("", "", False)
+            if words and beside:
+                aside.add(path)
+            elif words:
+                found.append(Block(path, words, tag))
             text.clear()
 
     at = 0
@@ -106,13 +111,18 @@ def blocks(html: str) -> list[Block]:
         stack.append((tag, path, beside))
     text.append(html[at:])
     finish()
-    return found
+    return found, aside
+
+
+def blocks(html: str) -> list[Block]:
+    """Text blocks of a page in order, without those beside the article."""
+    return split_page(html)[0]
 
 
 def scores(found: list[Block]) -> dict[str, float]:
     """The running text below each container path; what is nested deeper counts less, named articles more."""
     total: dict[str, float] = defaultdict(float)
-    for path, text in found:
+    for path, text, _ in found:
         weight = float(len(text))
         while path:
             name = path.rpartition("/")[2]
@@ -122,15 +132,40 @@ def scores(found: list[Block]) -> dict[str, float]:
     return total
 
 
+def _inside(path: str, top: str) -> bool:
+    return path == top or path.startswith(f"{top}/")
+
+
+def whole_article(top: str, aside: set[str]) -> str:
+    """The container of the whole article around ``top``, which may hold only its longest part.
+
+    That is the nearest article or main, or else the widest container that
+    adds no menu, advert or the like.
+    """
+    if named := re.match(r".*/(?:article|main)(?![^./])[^/]*", top):
+        return named[0]
+    while top:
+        wider = top.rpartition("/")[0]
+        if any(_inside(path, wider) and not _inside(path, top) for path in aside):
+            break
+        top = wider
+    return top
+
+
 def main_text(html: str, path: str | None) -> str:
-    """The blocks at or below ``path``, or below the page's own best container if it has no such path."""
-    found = blocks(html)
-    inside = lambda top: [b.text for b in found if b.path == top or b.path.startswith(f"{top}/")]
-    own = inside(path) if path else []
-    if not own and found:
+    """The whole article around ``path``, or around the page's own best container if it has no such path.
+
+    Headings and paragraphs directly in the containers around the article
+    belong to it, as titles and leads often stand there.
+    """
+    found, aside = split_page(html)
+    if not found:
+        return ""
+    if not path or not any(_inside(b.path, path) for b in found):
         ranked = scores(found)
-        own = inside(max(ranked, key=ranked.get)) if ranked else [b.text for b in found]
-    return "\n\n".join(own)
+        path = max(ranked, key=ranked.get) if ranked else ""
+    top = whole_article(path, aside)
+    return "\n\n".join(b.text for b in found if _inside(b.path, top) or b.tag in _TEXT_BLOCKS and _inside(top, b.path))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -149,3 +149,18 @@ def test_pages(spark):
 def test_names_that_only_sound_like_menus_and_adverts(page):
     aside = "<div class='site-footer'>(c)</div><div class='x ad'>Buy</div><div id=comments><p>No</p></div><p class=share>Share</p>"
     assert [b.text for b in blocks(page + aside)] == ["Title", "Text"]
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>Lead</p><div class='entry-content'>{}</div><div><p>End</p></div></article>",
+    "<div><h1>Title</h1><p>Lead</p><div>{}</div><p>End</p></div>",
+    "<div><div class=top><h1>Title</h1></div><p>Lead</p><div>{}</div><div><p>End</p></div></div>",
+    "<div><h1>Title</h1><div class=share>Share</div><p>Lead</p><div>{}</div><p>End</p></div>",
+    "<main><h1>Title</h1><p>Lead</p><article>{}</article><p>End</p></main>",
+])
+def test_titles_and_leads_beside_the_longest_part(spark, page):
+    text = "<p>" + "long text " * 50 + "</p>"
+    html = f"<html><body><nav><p>Home</p></nav>{page.format(2 * text)}<footer><p>(c)</p></footer></body></html>"
+    rows = spark.createDataFrame([(i, "https://a.org/", html) for i in range(3)], "page_id long, url string, html string")
+    long = ("long text " * 50).strip()
+    assert [r.text.split("\n\n") for r in extract_main_text(rows).collect()] == 3 * [["Title", "Lead", long, long, "End"]]
