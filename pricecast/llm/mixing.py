@@ -46,10 +46,14 @@ def _bucket(mark: Column) -> Column:
     return F.shiftright(mark, 63 - _BUCKET_BITS)
 
 
-def _before_cut(mark: Column, plan: Column) -> Column:
-    """Whether the fraction of an epoch takes a document, but for the last one."""
-    return (plan["need"] > 0) & (
-        plan["edge"].isNull() | (_bucket(mark) < plan["edge"]) | F.coalesce(mark <= plan["cut"], F.lit(False)))
+def _whole_size(size: Column) -> Column:
+    return F.coalesce(size, F.lit(0)).cast("long")
+
+
+def _in_ranges(mark: Column, size: Column, plan: Column) -> Column:
+    """Whether the fraction of an epoch takes a document, but for the last one.  ``size`` is computed only where a range has a limit."""
+    return F.coalesce(F.exists(plan["ranges"], lambda r: (mark > r["after"]) & (mark <= r["upto"]) & (
+        r["most"].isNull() | (size <= r["most"]))), F.lit(False))
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -57,13 +61,43 @@ def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.join(plan, rows["source"].eqNullSafe(plan["_mix_source"])).drop("_mix_source")
 
 
+def _with_source(left: DataFrame, right: DataFrame) -> DataFrame:
+    right = right.withColumnRenamed("source", "name")
+    return left.join(right, left["source"].eqNullSafe(right["name"]), "left").drop("name")
+
+
+def _range_ends(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per source, the last mark up to which the documents after ``after``, none above ``most``, fit what is missing.
+
+    Sources whose documents all fit are left out.
+    """
+    of, bucket = F.col("_mix_plan"), _bucket(F.col("mark"))
+    rest = _with_plan(sized, _limits(plan, "open", "after", "most", "missing")).where(
+        of["open"] & (F.col("mark") > of["after"]) & (of["most"].isNull() | (F.col("size") <= of["most"]))).select(
+        "source", "size", "mark", bucket.alias("bucket"), of["missing"].alias("missing"))
+    # First the bucket of the hash order, then the mark within it.
+    filled = rest.groupBy("source", "bucket").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
+    filled = filled.withColumn("upto", F.sum("words").over(Window.partitionBy("source").orderBy("bucket")))
+    edge = filled.where("upto > missing").groupBy("source").agg(
+        F.min("bucket").alias("edge"), F.min_by(F.col("upto") - F.col("words"), "bucket").alias("below"))
+    inside = _with_source(rest, edge).where("bucket = edge").withColumn(
+        "upto", F.col("below") + F.sum("size").over(Window.partitionBy("source").orderBy("mark")))
+    cut = inside.where("upto <= missing").groupBy("source").agg(F.max("mark").alias("cut"))
+    start = F.shiftleft(F.col("edge").cast("long"), 63 - _BUCKET_BITS)
+    return _with_source(edge, cut).select("source", F.coalesce("cut", start - 1).alias("upto"))
+
+
+def _limits(plan: DataFrame, *columns: str) -> DataFrame:
+    return plan.select(F.col("source").alias("_mix_source"), F.struct(*columns).alias("_mix_plan"))
+
+
 def _mix_plan(docs: DataFrame, weights: DataFrame, total_share: float, most_epochs: float, seed: int) -> tuple[DataFrame, DataFrame]:
     """The rows of ``docs`` in random order, and per source how much of that order the mix takes.
 
     The plan has the columns ``_mix_source`` and ``_mix_plan``.
     """
     sized = written(docs.select(
-        "doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
+        "doc_id", "source", _whole_size(F.col("size")).alias("size"),
         _mark(seed).alias("mark"), F.monotonically_increasing_id().alias("row")), "mix-rows")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     given = weights.select(F.col("source").alias("name"), "weight")
@@ -71,39 +105,36 @@ def _mix_plan(docs: DataFrame, weights: DataFrame, total_share: float, most_epoc
     total = total_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     epochs = F.col("target") / F.col("source_size")
     plan = source_targets(sources, total, most_epochs).select(
-        F.col("source").alias("name"), "source_size", "target",
+        "source", "source_size", "target",
         F.when(F.col("source_size") > 0, F.floor(epochs + 1e-12)).otherwise(0).alias("whole"))
     plan = plan.withColumn("need", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
+    plan = plan.select("*", F.col("need").alias("missing"), (F.col("need") > 0).alias("open"), F.lit(-1).cast("long").alias("after"),
+                       F.lit(None).cast("double").alias("most"),
+                       F.array().cast("array<struct<after: bigint, upto: bigint, most: double>>").alias("ranges"))
 
-    # Where the fraction ends in hash order: first the bucket, then the mark within it.
-    bucket = _bucket(F.col("mark"))
-    so_far = Window.partitionBy("source").orderBy("bucket")
-    filled = sized.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
-    filled = filled.withColumn("upto", F.sum("words").over(so_far))
-    same = F.col("source").eqNullSafe(F.col("name"))
-    edge = filled.join(plan, same).where(F.col("upto") > F.col("need")).groupBy("name").agg(
-        F.min("bucket").alias("edge"), F.min_by(F.col("upto") - F.col("words"), "bucket").alias("below"))
-    inside = sized.join(edge, same & (bucket == F.col("edge"))).withColumn(
-        "upto", F.col("below") + F.sum("size").over(Window.partitionBy("source").orderBy("mark")))
-    plan = plan.withColumnRenamed("name", "source")
-    cut = inside.drop("name").join(plan.select(F.col("source").alias("name"), "need"), same).where(
-        F.col("upto") <= F.col("need")).groupBy("name").agg(F.max("mark").alias("cut"))
-
-    def with_source(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right, left["source"].eqNullSafe(right["name"]), "left").drop("name")
-
-    plan = written(with_source(with_source(plan, edge), cut), "mix-plan")
-    limits = plan.select(F.col("source").alias("_mix_source"), F.struct("need", "edge", "cut").alias("_mix_plan"))
-    chosen = _with_plan(sized, limits).withColumn("extra", _before_cut(F.col("mark"), F.col("_mix_plan")))
-    missing = chosen.groupBy("source").agg(
-        (F.first("_mix_plan.need") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("missing"))
-    missing = written(missing.withColumnRenamed("source", "name"), "mix-missing")
-    off = F.abs(F.col("size") - F.col("missing"))
-    last = with_source(chosen.where(~F.col("extra")), missing).where(off < F.col("missing")).groupBy("source").agg(
-        F.min_by(F.struct("mark", "row"), F.struct(off, "mark", "row")).alias("last"))
-    plan = with_source(plan, last.withColumnRenamed("source", "name"))
-    return sized, written(plan.select(F.col("source").alias("_mix_source"), F.struct(
-        "source_size", "target", "whole", "need", "edge", "cut", "last").alias("_mix_plan")), "mix-limits")
+    # A range of the order ends at a document that doesn't fit.  The next one goes on behind it with documents of up to
+    # half of what is missing, so that each range at least halves that or takes all of them.
+    kept = ["source", "source_size", "target", "whole", "need"]
+    while True:
+        upto = F.coalesce("upto", F.lit((1 << 63) - 1))
+        added = F.concat("ranges", F.array(F.struct("after", upto.alias("upto"), "most")))
+        plan = written(_with_source(plan, _range_ends(sized, plan)).select(
+            *kept, F.when(F.col("open"), added).otherwise(F.col("ranges")).alias("ranges"),
+            F.when(F.col("open"), upto).otherwise(F.col("after")).alias("after")), "mix-plan")
+        of = F.col("_mix_plan")
+        chosen = _with_plan(sized, _limits(plan, "need", "ranges", "after")).withColumn("extra", _in_ranges(F.col("mark"), F.col("size"), of))
+        missing = written(chosen.groupBy("source").agg(
+            (F.first(of["need"]) - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("missing")), "mix-missing")
+        off = F.abs(F.col("size") - F.col("missing"))
+        fits = (F.col("mark") > of["after"]) & (F.col("size") > 0) & (F.col("size") <= F.col("missing") / 2)
+        left = _with_source(chosen.where(~F.col("extra")), missing).where(off < F.col("missing")).groupBy("source").agg(
+            F.min_by(F.struct("mark", "row"), F.struct(off, "mark", "row")).alias("last"),
+            F.min(off).alias("off"), F.min(F.when(fits, F.col("size"))).alias("shortest"))
+        plan = written(_with_source(_with_source(plan, missing), left).select(
+            *kept, "ranges", "after", "missing", "last", (F.col("missing") / 2).alias("most"),
+            F.coalesce(F.col("off") > F.col("shortest"), F.lit(False)).alias("open")), "mix-limits")
+        if plan.where("open").isEmpty():
+            return sized, _limits(plan, "source_size", "target", "whole", "ranges", "last")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, most_epochs: float = 2.0,
@@ -116,14 +147,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, m
 
     A source is repeated as a whole for each full epoch of its target.  The
     fraction left is a seeded random part: documents in the order of a hash,
-    up to the words still needed, and one last document that fits the rest
-    best.  Null is a source like any other.  Documents without size, and
+    up to the words still needed.  A document too long for the rest is passed
+    over while shorter ones follow, and one last document fits the rest best.  Null is a source like any other.  Documents without size, and
     sources without weight, follow the same rule and add no words.  Reruns
     agree, as equal rows are alike.
     """
     sized, plan = _mix_plan(docs, weights, total_share, most_epochs, seed)
     of = F.col("_mix_plan")
-    taken = _before_cut(F.col("mark"), of) | F.coalesce(F.col("row") == of["last"]["row"], F.lit(False))
+    taken = _in_ranges(F.col("mark"), F.col("size"), of) | F.coalesce(F.col("row") == of["last"]["row"], F.lit(False))
     return _with_plan(sized, plan).select("doc_id", "source", "size", "_mix_plan.source_size", "_mix_plan.target",
                                           (of["whole"] + taken.cast("int")).cast("int").alias("repeats"))
 
@@ -132,11 +163,11 @@ def repeat_documents(docs: DataFrame, size: Column, weights: DataFrame, total_sh
                      seed: int = 0) -> DataFrame:
     """The mix itself: whole rows of ``docs``, each as often as ``mix_sources`` takes it.
 
-    ``size`` is computed from a row of ``docs``.  Rows with the same source
-    and id, or without an id, are taken equally often.
+    ``size`` is computed from a row of ``docs``.  Rows with the same source,
+    id and size are taken equally often, also without an id.
     """
     plan = _mix_plan(docs.select("doc_id", "source", size.alias("size")), weights, total_share, most_epochs, seed)[1]
     of = F.col("_mix_plan")
-    taken = _before_cut(_mark(seed), of) | F.coalesce(_mark(seed) == of["last"]["mark"], F.lit(False))
+    taken = _in_ranges(_mark(seed), _whole_size(size), of) | F.coalesce(_mark(seed) == of["last"]["mark"], F.lit(False))
     times = (of["whole"] + taken.cast("int")).cast("int")
     return _with_plan(docs, plan).withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(True), times))).select(docs.columns)

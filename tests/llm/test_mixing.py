@@ -50,6 +50,18 @@ def test_documents_are_repeated_as_planned(spark):
     assert Counter(map(tuple, mixed.collect())) == Counter({rows[r.doc_id]: r.repeats for r in planned.collect() if r.repeats})
 
 
+@pytest.mark.parametrize("seed", [0, 1, 3])
+def test_one_long_document_among_short_ones(spark, seed):
+    rows = [(i, "a", "w" * (5 + i % 3)) for i in range(400)] + [(1000, "a", "w" * 1200), (2000, "b", "w" * 3600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
+    size = F.char_length("text")
+    planned = mix_sources(docs.select("doc_id", "source", size.alias("size")), weights, 0.5, seed=seed).where("source = 'a'").collect()
+    assert abs(sum(r.size * r.repeats for r in planned) - planned[0].target) <= 5
+    mixed = repeat_documents(docs, size, weights, 0.5, seed=seed).where("source = 'a'").collect()
+    assert Counter(r.doc_id for r in mixed) == Counter({r.doc_id: r.repeats for r in planned if r.repeats})
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, size long")
     weights = spark.createDataFrame([], "source string, weight double")
