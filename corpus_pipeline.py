@@ -27,14 +27,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, once; rows without an id stay."""
-    groups = near_duplicates(docs)
+    """The document with the smallest id of each group of near-duplicates, once; rows without an id stay.
+
+    Different texts that share an id are documents of their own, and come
+    after those with an id to themselves.  Of rows with equal id and text the
+    smallest by all columns stays.
+    """
+    shared = written(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+                     .select(F.col("doc_id").alias("_shared")), "shared-ids")
+    keyed = docs.withColumn("_key", F.col("doc_id").cast("long"))
+    if not shared.isEmpty():
+        by_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).bitwiseOR(F.lit(1 << 62))
+        keyed = keyed.join(shared, keyed["doc_id"] == shared["_shared"], "left").withColumn(
+            "_key", F.when(F.col("_shared").isNotNull(), by_text).otherwise(F.col("_key"))).drop("_shared")
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
     ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
     found = written(ids.where("doc_id != first OR n > 1").select(F.col("doc_id").alias("_id"), (F.col("doc_id") == F.col("first")).alias("_stays")),
                     "found-duplicates")
-    same = docs["doc_id"] == found["_id"]
-    repeated = docs.join(found.where("_stays"), same, "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(found, same, "left_anti").union(repeated)
+    same = keyed["_key"] == found["_id"]
+    repeated = keyed.join(found.where("_stays"), same, "left_semi")
+    once = repeated.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("_row")).select("_row.*")
+    return keyed.join(found, same, "left_anti").select(docs.columns).union(once)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
