@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricecast.llm.conversation_repair import repair_conversations
 from pricecast.llm.decontamination import mark_passages
+from pricecast.llm.line_dedup import without_repeated_lines
 from pricecast.llm.mixing import mix_sources
 from pricecast.llm.page_text import extract_main_text
+from pricecast.llm.periodic_runs import collapse_runs
 from pricecast.llm.secret_scan import RULES, find_secrets
 from pricecast.llm.sharding import assign_shards, jump_shard
 from pricecast.llm.shingle_join import near_duplicates
@@ -117,3 +120,26 @@ def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.9 or more and keep the first of each group."""
     found = near_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its lines stand in an earlier one too, and a checksum of the others."""
+    found = without_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document of ``docs`` (doc_id, text): its periodic runs, the longest one, and a checksum of the text without repeats."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("length"), r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.length")).alias("length"), "longest.period",
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def repair_report(turns: DataFrame) -> DataFrame:
+    """Per conversation of ``turns`` (conv_id, turn, role, text): its faults, the cheapest repair, and a checksum of what that leaves."""
+    kept = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return repair_conversations(turns).withColumn("repaired_sha256", F.sha2(kept, 256)).drop("repaired")
