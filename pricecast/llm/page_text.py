@@ -8,7 +8,7 @@ tells where all of them keep their article.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -19,37 +19,41 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.storage import written
 
+# A quoted value ends where a space, a slash or the tag's end follows.  Tags that are broken, by a quote
+# without its partner for one, end at the next angle bracket.  No part is read twice, so odd pages take no longer.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE)
+    r"""|<(/?)([a-z][^\s/><"']*+)((?>(?:[^<>"']++|"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>]))*+(?=>))|[^<>]*+)>?|<[!?][^<>]*+>?""", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _CLASS = re.compile(r"""\bclass\s*=\s*["']?\s*([^\s"'>]+)""", re.IGNORECASE)
 
 _TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption td th caption address summary".split())
-_CONTAINERS = set("html body main article section div ul ol dl table thead tbody tfoot tr figure details center hgroup".split())
-_ASIDE = set("head nav header footer aside form button select fieldset dialog menu".split())
+_CONTAINERS = set("html body main article section div ul ol dl table thead tbody tfoot tr figure details center hgroup form".split())
+_ASIDE = set("head nav header footer aside button select fieldset label datalist dialog menu".split())
 #: Whole class names, ids and roles that mark what isn't the article.  Parts of a name don't: "has-sidebar" is the page beside one.
 _ASIDE_NAMES = re.compile(
     r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|nav|navbar|navigation|menu|breadcrumbs?|header|footer|sidebar|side"
     r"|comments?|replies|disqus(_thread)?|related|share|social|newsletter|subscribe|popup|modal|widget|search|login|contentinfo|complementary"
     r"|(site|page|main|top|primary|secondary|mobile)[_-](nav|navbar|navigation|menu|footer)|site[_-]header|widget[_-]area"
     r"|(ads?|cookies?|consent|newsletter)[_-](banner|bar|box|notice|consent|popup|modal|slot|unit|container|wrapper|signup|form)"
-    r"|comments?[_-](area|list|section|form|respond)|related[_-](posts|articles|stories|links)|(share|social)[_-](share|buttons|links|icons|bar)",
+    r"|comments?[_-](area|list|section|form|respond)|related[_-](posts|articles|stories|links)|(share|social)[_-](share|buttons|links|icons|bar)"
+    r"|(more|latest|recent|top|popular|trending|recommended|featured|other)[_-](stories|posts|articles|news|links|reads?|videos)|read[_-]more|recommended|trending",
     re.IGNORECASE)
 #: Never beside the article by their names, which tell of the whole page, the article or a table's rows.
 _UNNAMED = set("html body main article h1 h2 h3 h4 h5 h6 thead tbody tfoot tr th caption".split())
-#: Names that within an article mean its title or a remark.
-_IN_ARTICLES = {"header", "banner", "notice", "notices"}
+#: Within an article, what is named so holds its title.
+_IN_ARTICLES = {"header"}
 #: Elements whose end tag may be missing, and what closes them.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 
 
 class Block(NamedTuple):
-    """A paragraph or the like: the path of its containers, its text, and its tag."""
+    """A paragraph or the like: the path of its containers, its text, its tag, and the number of the form it is in."""
 
     path: str
     text: str
     tag: str = ""
+    form: int = 0
 
 
 def _beside_article(tag: str, attributes: str, path: str) -> bool:
@@ -73,6 +77,8 @@ def split_page(html: str) -> tuple[list[Block], set[str]]:
     aside: set[str] = set()
     stack: list[tuple[str, str, bool]] = []  # tag, path below it, beside the article
     text: list[str] = []
+    forms = form = 0
+    whole = {0}  # forms that hold the article, as on pages that are one form
 
     def finish() -> None:
         if text:
@@ -81,7 +87,7 @@ def split_page(html: str) -> tuple[list[Block], set[str]]:
             if words and beside:
                 aside.add(path)
             elif words:
-                found.append(Block(path, words, tag))
+                found.append(Block(path, words, tag, form))
             text.clear()
 
     at = 0
@@ -99,7 +105,14 @@ def split_page(html: str) -> tuple[list[Block], set[str]]:
             if any(s[0] == tag for s in stack):
                 while stack.pop()[0] != tag:
                     pass
+            if tag == "form":
+                form = 0
             continue
+        if tag == "form" and not form:
+            forms += 1
+            form = forms
+        elif tag in ("article", "main", "h1"):
+            whole.add(form)
         if stack and (stack[-1][0] == "p" or stack[-1][0] in _CLOSED_BY.get(tag, ())):
             stack.pop()
         path, beside = stack[-1][1:] if stack else ("", False)
@@ -111,6 +124,13 @@ def split_page(html: str) -> tuple[list[Block], set[str]]:
         stack.append((tag, path, beside))
     text.append(html[at:])
     finish()
+    if forms:
+        sizes = Counter()
+        for block in found:
+            sizes[block.form] += len(block.text)
+        whole |= {f for f, size in sizes.items() if 2 * size > sizes.total()}
+        aside |= {b.path for b in found if b.form not in whole}
+        found = [b for b in found if b.form in whole]
     return found, aside
 
 
@@ -122,7 +142,7 @@ def blocks(html: str) -> list[Block]:
 def scores(found: list[Block]) -> dict[str, float]:
     """The running text below each container path; what is nested deeper counts less, named articles more."""
     total: dict[str, float] = defaultdict(float)
-    for path, text, _ in found:
+    for path, text, *_ in found:
         weight = float(len(text))
         while path:
             name = path.rpartition("/")[2]

@@ -1,6 +1,7 @@
 """Operators against brute force on small rows; credentials, insults and passages are made up for the tests."""
 
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -164,3 +165,36 @@ def test_titles_and_leads_beside_the_longest_part(spark, page):
     rows = spark.createDataFrame([(i, "https://a.org/", html) for i in range(3)], "page_id long, url string, html string")
     long = ("long text " * 50).strip()
     assert [r.text.split("\n\n") for r in extract_main_text(rows).collect()] == 3 * [["Title", "Lead", long, long, "End"]]
+
+
+def test_a_page_inside_a_form_and_forms_inside_a_page(spark):
+    search = "<form action='/find'><p>Search this site</p><input name=q><button>Go</button></form>"
+    article = "<div id='content'><h1>Title</h1><p>Body text here</p></div>"
+    pages = [f"<body><form id='aspnetForm'><label>Name</label>{article}<select><option>One</select></form></body>", f"<body>{search}{article}{search}</body>",
+             f"<body><form><div>{'words ' * 20}</div></form>{search}</body>"]
+    rows = spark.createDataFrame([(i, f"https://{i}.org/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    text = "Title\n\nBody text here"
+    assert [r.text for r in extract_main_text(rows).orderBy("page_id").collect()] == [text, text, ("words " * 20).strip()]
+
+
+@pytest.mark.parametrize("name", ["notice", "banner", "ad", "more-stories", "newsletter-signup"])
+def test_remarks_inside_and_beside_an_article(name):
+    assert [b.text for b in blocks(f"<article><h1>Title</h1><div class='{name}'><p>Buy</p></div><p>Text</p></article><div class='{name}'>No</div>")] == ["Title", "Text"]
+
+
+@pytest.mark.parametrize(("html", "texts"), [
+    ("<p title=\"a>First</p><p class=\"x\">Second</p>", ["First", "Second"]),
+    ("<p title='a > b' data-x=\"<b>no</b>\">First</p>", ["First"]),
+    ("<p title=it's>First <br/>line</p><p>1 < 2 <3</p>", ["First line", "1 < 2 <3"]),
+    ("<p>First<a <p>Second", ["First", "Second"]),
+])
+def test_broken_tags(html, texts):
+    assert [b.text for b in blocks(html)] == texts
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a \"", "<a '\" ", "<!", "</a", "<a \"x\" ", "<", "\"<a\" ", "<p x='\"' \"'\" "])
+def test_unclosed_tags_take_no_longer(part):
+    start = time.perf_counter()
+    blocks("<p>" + part * 16_000)
+    blocks("<p>" + part * 16_000 + ">")
+    assert time.perf_counter() - start < 1
