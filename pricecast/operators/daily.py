@@ -18,7 +18,7 @@ WEIGHT_EPSILON = 1e-9  # added to every arrivals weight
 def clean_quotes(history: DataFrame, variety: str = "MILLING") -> DataFrame:
     return (
         history.where((F.upper("variety") == F.lit(variety)) & F.col("modal").isNotNull())
-        .select("market", "date", "grade", "arrivals", "min_price", "max_price", "modal")
+        .select("market", "date", "variety", "grade", "arrivals", "min_price", "max_price", "modal")
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.parsing import clean_market, parse_date, parse_number, strip
 from pricecast.session import shared_dir
+from pricecast.sources.exports import CSV_FORMAT
 
 KEY = ["date", "market", "variety", "grade"]
 MEASURES = ["arrivals", "min_price", "max_price", "modal"]
@@ -30,10 +31,10 @@ HISTORY_COLUMNS = [
 AUDIT_VALUES = ["district", "unit", "query_market", "query_month", "query_year"] + MEASURES
 
 
-def parse_quotes(quotes: DataFrame) -> DataFrame:
-    """Typed view of landed rows; keeps the raw date and market for rejects."""
+def parse_quotes(quotes: DataFrame, order: tuple[str, ...] = ("batch", "seq")) -> DataFrame:
+    """Typed view of landed rows; keeps the raw date and market for rejects, and the columns that ``order`` the landings."""
     return quotes.select(
-        "batch", "seq",
+        *order,
         parse_date("date").alias("date"),
         clean_market("market").alias("market"),
         "variety", "grade", "district",
@@ -211,6 +212,41 @@ def history_export(history: DataFrame, partitions: int | None = None) -> DataFra
 
 
 def write_csv_export(exported: DataFrame, path: str) -> None:
-    """Replace the CSV export folder: header row, fixed column order, ISO dates."""
-    (exported.orderBy("position").write.mode("overwrite")
-     .option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path))
+    """Replace the CSV export folder: header row, fixed column order, ISO dates; see ``sources.exports``."""
+    exported.orderBy("position").write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+
+
+def refresh_from_pages(stored: DataFrame, extracted: DataFrame) -> DataFrame:
+    """``stored`` with the valid rows of report pages merged in by key.
+
+    A page row replaces whatever else has its key, with all its values.  Of
+    several, the page fetched last counts, then the greater ``page_id`` and
+    ``row_pos``.  These three columns stay with the row, null for rows that no
+    page supplied, so a repeated or an older page changes nothing later.
+    ``extracted`` has parsed rows with the same columns.
+    """
+    columns = [c for c in HISTORY_COLUMNS if c not in ("batch", "seq")]
+    rows = valid_quotes(extracted).select(*columns, *PAGE_ORDER)
+    if set(PAGE_ORDER) <= set(stored.columns):
+        rows = rows.unionByName(stored.select(*columns, *PAGE_ORDER))
+    else:
+        rows = rows.unionByName(stored.select(*columns), allowMissingColumns=True)
+    values = [c for c in [*columns, *PAGE_ORDER] if c not in KEY]
+    order = F.struct(F.col("page_id").isNotNull(), *PAGE_ORDER)
+    return rows.groupBy(*KEY).agg(F.max_by(F.struct(*values), order).alias("row")).select(*KEY, "row.*")
+
+
+#: What decides between rows of several pages, most important first.
+PAGE_ORDER = ("fetched_at", "page_id", "row_pos")
+
+
+def refresh_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: how many keys a refresh ``added`` and ``updated``.
+
+    Both tables meet in one aggregation, where null varieties or grades are keys like others.
+    """
+    state = lambda rows, name: rows.select(*KEY, F.struct(*AUDIT_VALUES).alias(name))
+    both = state(before, "before").unionByName(state(after, "after"), allowMissingColumns=True)
+    merged = both.groupBy(*KEY).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return merged.agg(F.count_if(F.col("before").isNull()).alias("added"),
+                      F.count_if(F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("after"))).alias("updated"))

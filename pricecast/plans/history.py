@@ -5,11 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricecast.operators import history as ops
 from pricecast.operators import store
 from pricecast.plans.common import DEFAULT_AS_OF, HISTORY_SQL, PARSED_QUOTES_SQL
 from pricecast.session import shared_dir
+from pricecast.sources.exports import read_csv_export
+from pricecast.sources.report_pages import report_page_extract
 from pricecast.sources.tables import read_table
 
 
@@ -33,7 +36,10 @@ def quote_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.quote_rejects(_quotes(spark, data_dir))
+    """Landed rows without a usable date or market, written to a table of their own."""
+    out = f"{shared_dir(spark)}/quote-rejects-{uuid.uuid4().hex}"
+    ops.quote_rejects(_quotes(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def quote_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +75,43 @@ def quote_history_export(spark: SparkSession, data_dir: str, path: str | None =
     return exported
 
 
+def quote_history_reload(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The history as its CSV export holds it; without ``path``, that of the current history is written first."""
+    if not path:
+        path = f"{shared_dir(spark)}/quote-history-export-{uuid.uuid4().hex}"
+        quote_history_export(spark, data_dir, path)
+    return read_csv_export(spark, path)
+
+
+def stored_history_upsert(spark: SparkSession, data_dir: str, from_batch: int = 8900) -> DataFrame:
+    """Merge the landings from ``from_batch`` on into the stored history of all earlier ones; report the months rewritten."""
+    out = f"{shared_dir(spark)}/stored-history-{uuid.uuid4().hex}"
+    quotes = _quotes(spark, data_dir)
+    landing = quotes.where(F.col("batch") >= from_batch)
+    parsed = ops.valid_quotes(ops.parse_quotes(quotes))
+    store.upsert_history(spark, parsed.where(F.col("batch") < from_batch), f"{out}/history", f"{out}/_staging")
+    ops.quote_rejects(landing).write.parquet(f"{out}/rejects")
+    return store.upsert_with_report(spark, parsed.where(F.col("batch") >= from_batch), f"{out}/history", f"{out}/_staging", f"{out}/report")
+
+
+def refreshed_history(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The merged quotes with all report pages on top, written under ``out`` with its rejects and counts."""
+    pages = read_table(spark, data_dir, "report_pages")
+    extracted = ops.parse_quotes(report_page_extract(pages, carry=("fetched_at",)), ops.PAGE_ORDER)
+    stored = ops.merge_history(_quotes(spark, data_dir))
+    ops.refresh_from_pages(stored, extracted).write.parquet(f"{out}/history")
+    extracted.where("date IS NULL OR market IS NULL").write.parquet(f"{out}/rejects")
+    refreshed = spark.read.parquet(f"{out}/history")
+    ops.refresh_counts(stored, refreshed).write.json(f"{out}/counts")
+    return refreshed
+
+
+def report_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all report pages into the stored history; their rows replace older values."""
+    refreshed = refreshed_history(spark, data_dir, f"{shared_dir(spark)}/refreshed-history-{uuid.uuid4().hex}")
+    return refreshed.select(*[c for c in ops.HISTORY_COLUMNS if c not in ("batch", "seq")], "page_id")
+
+
 # ---- DuckDB cross-checks -------------------------------------------------
 
 QUOTE_HISTORY_MERGE_SQL = HISTORY_SQL

@@ -59,7 +59,12 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.training_targets(features(spark, data_dir))
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> list[str]:
+def stored_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of all markets, written once for jobs that read them many times."""
+    return _once(spark, data_dir, "training-targets", lambda: _targets(spark, data_dir))
+
+
+def inputs(spark: SparkSession, data_dir: str) -> list[str]:
     return mdl.model_inputs(features(spark, data_dir))
 
 
@@ -75,7 +80,7 @@ def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     the backtest of the default setting all read this one table.
     """
     return _once(spark, data_dir, "fold-predictions",
-                 lambda: mdl.fold_predictions(_targets(spark, data_dir), _inputs(spark, data_dir),
+                 lambda: mdl.fold_predictions(_targets(spark, data_dir), inputs(spark, data_dir),
                                               mdl.BOOST_CANDIDATES))
 
 
@@ -88,7 +93,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     if _key(spark, data_dir, "fold-predictions") in _WRITTEN:
         preds = fold_predictions(spark, data_dir).where(F.col("candidate") == 1)
     else:
-        preds = mdl.fold_predictions(_targets(spark, data_dir), _inputs(spark, data_dir), mdl.BOOST_CANDIDATES,
+        preds = mdl.fold_predictions(_targets(spark, data_dir), inputs(spark, data_dir), mdl.BOOST_CANDIDATES,
                                      use=[1])
     return preds.select("market", "date", "fold", "actual", "predicted")
 
@@ -98,14 +103,14 @@ def backtest_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_ensemble_backtest(spark: SparkSession, data_dir: str, n_seeds: int = 5) -> DataFrame:
-    preds = mdl.fold_predictions(_targets(spark, data_dir), _inputs(spark, data_dir), mdl.BOOST_CANDIDATES,
+    preds = mdl.fold_predictions(_targets(spark, data_dir), inputs(spark, data_dir), mdl.BOOST_CANDIDATES,
                                  use=[1], n_seeds=n_seeds)
     return preds.select("market", "date", "fold", "actual", "predicted")
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
-        return mdl.train_registry(_targets(spark, data_dir), _inputs(spark, data_dir), mdl.BOOST_CANDIDATES,
+        return mdl.train_registry(_targets(spark, data_dir), inputs(spark, data_dir), mdl.BOOST_CANDIDATES,
                                   F.current_timestamp(), fold_predictions(spark, data_dir))
     return _once(spark, data_dir, "model-registry", build)
 

@@ -37,7 +37,7 @@ def seasonality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- DuckDB cross-checks -------------------------------------------------
 
 CLEAN_QUOTES_SQL = f"""
-SELECT market, date, grade, arrivals, min_price, max_price, modal
+SELECT market, date, variety, grade, arrivals, min_price, max_price, modal
 FROM ({HISTORY_SQL}) h WHERE upper(variety) = 'MILLING' AND modal IS NOT NULL
 """
 

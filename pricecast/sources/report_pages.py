@@ -1,6 +1,6 @@
 """Extract quote rows from landed report pages (HTML).
 
-Only the per-page tokenising is Python: ``mapInPandas`` runs the standard
+Only the per-page tokenising is Python: ``mapInArrow`` runs the standard
 library's ``html.parser`` over each Arrow batch of pages and emits, per
 table row, its cell texts and the header texts.  Everything after that
 (dropping blank and summary rows, numbering, filling down the market,
@@ -12,9 +12,10 @@ partitions of the page table and no page meets another in one task.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ QUOTE_FIELDS = {
 }
 EXTRACT_COLUMNS = ["page_id", "row_pos", "date", "market", "district", "variety", "grade", "arrivals",
                    "min_price", "max_price", "modal", "unit", "query_market", "query_month", "query_year"]
-CELLS_SCHEMA = "page_id long, tr_pos int, headers array<string>, cells array<string>"
+ROWS_TYPE = "array<struct<tr_pos: int, headers: array<string>, cells: array<string>>>"
+_ROWS = pa.list_(pa.struct([("tr_pos", pa.int32()), ("headers", pa.list_(pa.string())), ("cells", pa.list_(pa.string()))]))
 
 
 class _GridParser(HTMLParser):
@@ -98,13 +100,12 @@ def table_rows(html: str, table_id: str) -> list[tuple[int, list[str], list[str]
 
 
 def _tokenise(table_id: str):
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for page_id, html in zip(pdf["page_id"], pdf["html"]):
-                for pos, headers, cells in table_rows(html, table_id):
-                    out.append((int(page_id), pos, headers, cells))
-            yield pd.DataFrame(out, columns=["page_id", "tr_pos", "headers", "cells"])
+    """Adds the table rows of each page; its other columns pass through."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [[{"tr_pos": pos, "headers": headers, "cells": cells} for pos, headers, cells in table_rows(html, table_id)]
+                    for html in batch.column(0).to_pylist()]
+            yield pa.record_batch([*batch.columns[1:], pa.array(rows, _ROWS)], names=[*batch.schema.names[1:], "rows"])
     return run
 
 
@@ -114,10 +115,12 @@ def _field(header: str):
     return value
 
 
-def report_page_extract(pages: DataFrame, table_id: str = "report_grid", summary_word: str = "total") -> DataFrame:
-    """Quote rows from the price table of each page, keyed by ``(page_id, row_pos)``."""
-    meta = pages.select("page_id", "query_market", "query_month", "query_year")
-    tokens = pages.select("page_id", "html").mapInPandas(_tokenise(table_id), CELLS_SCHEMA)
+def report_page_extract(pages: DataFrame, table_id: str = "report_grid", summary_word: str = "total", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Quote rows from the price table of each page, keyed by ``(page_id, row_pos)``; ``carry`` names more page columns to keep."""
+    meta = pages.select("page_id", "query_market", "query_month", "query_year", *carry)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in meta.schema)
+    tokens = pages.select("html", *meta.columns).mapInArrow(_tokenise(table_id), f"{schema}, rows {ROWS_TYPE}") \
+        .select(*meta.columns, F.inline("rows"))
     kept = tokens.where(
         F.exists("cells", lambda c: F.length(c) > 0)
         & ~F.lower(F.array_join("cells", " ")).contains(summary_word)
@@ -128,8 +131,7 @@ def report_page_extract(pages: DataFrame, table_id: str = "report_grid", summary
     market_seen = F.last(F.nullif(_field("Market"), F.lit("")), ignorenulls=True).over(
         Window.partitionBy("page_id").orderBy("row_pos").rowsBetween(Window.unboundedPreceding, 0))
     fields["market"] = market_seen
-    rows = numbered.select("page_id", "row_pos", *[v.alias(k) for k, v in fields.items()])
-    return rows.join(meta, "page_id").select(*EXTRACT_COLUMNS)
+    return numbered.select(*meta.columns, "row_pos", *[v.alias(k) for k, v in fields.items()]).select(*EXTRACT_COLUMNS, *carry)
 
 
 def as_landed_quotes(extracted: DataFrame, batch: int) -> DataFrame:
