@@ -70,6 +70,29 @@ def history_features(daily: DataFrame) -> DataFrame:
     return daily.select("*", *[e[c].alias(c) for c in LAG_COLUMNS + ROLLING_COLUMNS])
 
 
+def _newest_rows(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The two greatest markets of each date, with ``alt``: the newest row so far of another market than the row's own."""
+    per_date = Window.partitionBy(*group_cols, "date").orderBy(F.col("market").desc())
+    top2 = rows.withColumn("rn", F.row_number().over(per_date)).where(F.col("rn") <= 2)
+
+    ordered = Window.partitionBy(*group_cols).orderBy("date", "market")
+    prev_row = F.struct(F.lag("market").over(ordered).alias("market"),
+                        F.lag("date").over(ordered).alias("date"),
+                        F.lag("modal").over(ordered).alias("modal"))
+    with_prev = top2.withColumn("prev", prev_row)
+    alt_seed = F.when(F.col("prev.market").isNotNull() & (F.col("prev.market") != F.col("market")), F.col("prev"))
+    return with_prev.withColumn(
+        "alt", F.last(alt_seed, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def newest_peer_price(daily: DataFrame) -> DataFrame:
+    """Per market and day, the newest price of any other market up to and on that day; ``peer_market_price`` leaves the day out."""
+    last = _newest_rows(daily.select("market", "date", "modal"), []).where("rn = 1")
+    newest = last.select("date", F.struct("market", "modal").alias("newest"), F.col("alt.modal").alias("alt_modal"))
+    other = F.when(F.col("newest.market") == F.col("market"), F.col("alt_modal")).otherwise(F.col("newest.modal"))
+    return daily.select("market", "date").join(newest, "date").select("market", "date", other.alias("peer_price"))
+
+
 def peer_market_price(daily: DataFrame, markets: DataFrame | None = None,
                       by_peer_group: bool = False) -> DataFrame:
     """Latest price of any other market on a strictly earlier date.
@@ -91,17 +114,8 @@ def peer_market_price(daily: DataFrame, markets: DataFrame | None = None,
         groups = markets.select("market", "peer_group")
         rows = rows.join(groups, "market", "left").where(F.col("peer_group").isNotNull())
         group_cols = ["peer_group"]
-    per_date = Window.partitionBy(*group_cols, "date").orderBy(F.col("market").desc())
-    top2 = rows.withColumn("rn", F.row_number().over(per_date)).where(F.col("rn") <= 2)
-
+    with_alt = _newest_rows(rows, group_cols)
     ordered = Window.partitionBy(*group_cols).orderBy("date", "market")
-    prev_row = F.struct(F.lag("market").over(ordered).alias("market"),
-                        F.lag("date").over(ordered).alias("date"),
-                        F.lag("modal").over(ordered).alias("modal"))
-    with_prev = top2.withColumn("prev", prev_row)
-    alt_seed = F.when(F.col("prev.market").isNotNull() & (F.col("prev.market") != F.col("market")), F.col("prev"))
-    with_alt = with_prev.withColumn(
-        "alt", F.last(alt_seed, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     # For date d, the last reduced row before d is the row preceding d's first row.
     before = with_alt.select(
         *group_cols, "date", "market",

@@ -21,8 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricecast.operators.features import LAG_COLUMNS, ROLLING_COLUMNS, history_features
-from pricecast.operators.modeling import score_rows
+from pricecast.operators.features import LAG_COLUMNS, ROLLING_COLUMNS, history_features, newest_peer_price
+from pricecast.operators.modeling import fold_memberships, score_rows
 from pricecast.operators.panel import calendar_exprs
 from pricecast.operators.summaries import last_non_null, trailing_summary
 
@@ -39,24 +39,28 @@ def last_known(features: DataFrame) -> DataFrame:
         F.max_by("arrivals", "date").alias("last_arrivals"))
 
 
-def frozen_inputs(features: DataFrame) -> DataFrame:
+def frozen_inputs(features: DataFrame, peers: DataFrame | None = None) -> DataFrame:
     """``last_known`` and the factors that every step of a forecast uses.
 
     Weather is the mean of the market's latest 30 rows.  The peer price is
     the newest of any other market, also when that is newer than the
     market's own last row; of several on one day, the last market by name
     counts, as in training.  Other factors keep their last known value.
+    ``peers`` (market, peer_price) gives known peer prices instead.
     """
     last = last_known(features)
-    # One of the two newest markets differs from any given one.
-    newest = last.select(F.struct("last_date", "market", "last_modal").alias("row")).orderBy(F.desc("row")).limit(2)
-    newest = newest.agg(F.sort_array(F.collect_list("row"), asc=False).alias("newest"))
-    others = F.filter("newest", lambda row: row["market"] != F.col("market"))
     weather = trailing_summary(features).select(
         "market", F.col("rainfall_mean_30").alias("rainfall_mm"), F.col("temp_mean_30").alias("temp_c"))
     kept = [c for c in FROZEN if c not in ("rainfall_mm", "temp_c", "peer_price")]
     factors = features.groupBy("market").agg(*[last_non_null(c).alias(c) for c in kept])
-    return (last.join(factors, "market").join(weather, "market").crossJoin(F.broadcast(newest))
+    known = last.join(factors, "market").join(weather, "market")
+    if peers is not None:
+        return known.join(peers, "market", "left")
+    # One of the two newest markets differs from any given one.
+    newest = last.select(F.struct("last_date", "market", "last_modal").alias("row")).orderBy(F.desc("row")).limit(2)
+    newest = newest.agg(F.sort_array(F.collect_list("row"), asc=False).alias("newest"))
+    others = F.filter("newest", lambda row: row["market"] != F.col("market"))
+    return (known.crossJoin(F.broadcast(newest))
             .withColumn("peer_price", F.get(others, F.lit(0))["last_modal"]).drop("newest"))
 
 
@@ -92,18 +96,18 @@ def step_features(tail: DataFrame, targets: DataFrame, known: DataFrame, markets
 
 def horizon_forecast(features: DataFrame, horizon: DataFrame, registry: DataFrame, markets: DataFrame,
                      origin: DataFrame, steps: int | None = None,
-                     scorer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                     scorer: Callable[[DataFrame], DataFrame] | None = None, peers: DataFrame | None = None) -> DataFrame:
     """Recursive forecast over ``horizon`` (market, step, tender_date, is_festival_window, festival).
 
     Returns (market, step, tender_date, price, score, festival) with the
     unrounded price; markets without a model are skipped.  ``scorer`` maps
     step feature rows to (market, date, score); by default each market's
-    registered model scores them.
+    registered model scores them.  ``peers`` is as in ``frozen_inputs``.
     """
     scorer = scorer or (lambda rows: score_rows(rows, registry))
     ok = registry.where(F.col("model").isNotNull()).select("market")
     horizon = horizon.join(ok, "market", "left_semi")
-    known = frozen_inputs(features).checkpoint()
+    known = frozen_inputs(features, peers).checkpoint()
     tail = recent_tail(features).join(ok, "market", "left_semi").checkpoint()
     n = steps or 10
     out = None
@@ -120,3 +124,32 @@ def horizon_forecast(features: DataFrame, horizon: DataFrame, registry: DataFram
     return out.join(horizon.select("market", "step", F.col("tender_date").alias("date"), "festival"),
                     ["market", "step", "date"]).select(
         "market", "step", F.col("date").alias("tender_date"), "price", "score", "festival")
+
+
+def horizon_backtest(features: DataFrame, targets: DataFrame, models: DataFrame, markets: DataFrame, origin: DataFrame,
+                     steps: int = 10, scorer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Recursive forecasts from the end of every fold's training rows, next to what came.
+
+    ``models`` has a registry row per market and fold, trained on the fold's
+    training rows; ``targets`` are the training rows with their ``position``.
+    A market and fold together take the part of a market in
+    ``horizon_forecast``, with the history up to their origin alone.  Of the
+    test rows only the dates count.
+    """
+    key = F.concat_ws(":", "fold", "market")
+    members = fold_memberships(targets)
+    folds = members.where("role = 'train'").groupBy("market", "fold").agg(
+        F.max("date").alias("origin_date"), F.max_by("modal", "date").alias("origin_modal")).withColumn("key", key).checkpoint()
+    order = Window.partitionBy("market", "fold").orderBy("date")
+    tested = members.where("role = 'test'").withColumn("step", F.row_number().over(order)).where(F.col("step") <= steps).select(
+        key.alias("market"), "step", F.col("date").alias("tender_date"), F.coalesce("is_festival_window", F.lit(0)).alias("is_festival_window"),
+        F.lit("").alias("festival"), F.col("modal").alias("actual"))
+    known = features.join(folds.select("market", "key", "origin_date"), "market").where("date <= origin_date")
+    as_market = lambda rows: rows.withColumn("market", F.col("key")).drop("key", "origin_date")
+    peers = newest_peer_price(features).join(folds.select("market", "key", F.col("origin_date").alias("date")), ["market", "date"])
+    schedules = folds.select("market", "key").join(markets.select("market", "weekdays"), "market", "left")
+    found = horizon_forecast(as_market(known), tested.drop("actual"), models.withColumn("market", key), as_market(schedules), origin, steps,
+                             scorer, peers.select(F.col("key").alias("market"), "peer_price"))
+    rows = found.join(tested.select("market", "step", "actual"), ["market", "step"]).withColumnRenamed("market", "key")
+    return rows.join(folds, "key").select("market", "fold", "step", "origin_date", F.col("tender_date").alias("date"), "origin_modal", "actual",
+                                          F.col("price").alias("predicted"))

@@ -86,6 +86,17 @@ def fold_predictions(targets: DataFrame, inputs: list[str], candidates: list[dic
         fitting.fold_fitter(inputs, candidates, n_seeds), fitting.FOLD_PREDICTIONS_SCHEMA)
 
 
+def fold_models(targets: DataFrame, inputs: list[str], candidate: dict) -> DataFrame:
+    """A model for every market and kept fold, trained on the fold's training rows: market, fold, and what ``score_rows`` needs."""
+    cols = list(dict.fromkeys(["market", "date", "target", *inputs]))
+    rows = fold_memberships(targets).where("role = 'train'").select("fold", F.lit(1).alias("candidate"), *cols)
+    rows = rows.repartition(fit_partitions(rows), "market", "fold")
+    fit = fitting.final_fitter(inputs, [candidate])
+    # The grouping key comes back with the model, as one market has several.
+    models = rows.groupBy("market", "fold").applyInPandas(lambda key, pdf: fit(pdf).assign(fold=key[1]), f"{fitting.FINAL_SCHEMA}, fold int")
+    return models.withColumn("feature_cols", F.array(*[F.lit(c) for c in inputs]))
+
+
 def candidate_scores(predictions: DataFrame) -> DataFrame:
     """Per market and candidate: unweighted fold means of MAE and MAPE; best flagged."""
     err = F.abs(F.col("actual") - F.col("predicted"))

@@ -30,7 +30,7 @@ def learner(kind: str, trees: int, seed: int = 42):
         return GBTRegressor(maxIter=trees, maxDepth=5, stepSize=0.03, subsamplingRate=0.85, featureSubsetStrategy="0.85",
                             minInstancesPerNode=20, **columns)
     if kind == "forest":
-        return RandomForestRegressor(numTrees=trees, maxDepth=10, minInstancesPerNode=3, **columns)
+        return RandomForestRegressor(numTrees=trees, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="all", **columns)
     raise ValueError(f"unknown learner {kind!r}; choose from {LEARNERS}")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.parsing import weekday0
-from pricecast.functions.labels import thousands
+from pricecast.functions.labels import english_month_name, percent, thousands, title_case
 
 
 def outlook_direction(horizon: DataFrame, last_modal: DataFrame) -> DataFrame:
@@ -103,6 +103,19 @@ def market_report(forecast: DataFrame, registry: DataFrame, drivers: DataFrame,
     )
 
 
+def card_text(registry: DataFrame, forecast: DataFrame, best: DataFrame) -> DataFrame:
+    """The printed texts of each market's forecast card; those of a missing forecast or month are null."""
+    rows = registry.select("market", "mape", "mae").join(forecast, "market", "left").join(best.select("market", "best_month", "best_index"), "market", "left")
+    arrow = F.when(F.col("change") < 0, "▼").otherwise("▲")
+    return rows.select(
+        "market", title_case("market").alias("title"), F.date_format("target_date", "EEEE yyyy-MM-dd").alias("next_tender"),
+        thousands("predicted").alias("price"),
+        F.when(F.col("change").isNotNull(), F.concat(arrow, F.lit(" Rs "), thousands(F.abs("change")), F.lit(" ("), percent("pct_change"), F.lit(")"))).alias("change"),
+        F.when(F.col("mape").isNotNull(), percent("mape")).otherwise("n/a").alias("mape"),
+        F.coalesce(thousands(F.floor("mae")), F.lit("0")).alias("mae"),
+        F.when(F.col("best_month").isNotNull(), F.concat_ws(" ", english_month_name("best_month"), percent("best_index", signed=True))).alias("best_month"))
+
+
 def localized_message(forecast: DataFrame, horizon: DataFrame, best: DataFrame, locales: DataFrame,
                       wanted: DataFrame) -> DataFrame:
     """Compose each market's message in each wanted locale.

@@ -2,18 +2,42 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.operators import daily as daily_ops
 from pricecast.operators import history as history_ops
 from pricecast.session import shared_dir
-from pricecast.sources.tables import read_table
+from pricecast.sources.tables import files_version, read_table
 
 DEFAULT_AS_OF = "2026-08-22"
 DEFAULT_VARIETY = "MILLING"
 
 
+_WRITTEN: dict[tuple, str] = {}
+
+
+def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Changes with every input file, so results follow the data within a session."""
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), name, files_version(spark, data_dir))
+
+
+def is_written(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return _key(spark, data_dir, name) in _WRITTEN
+
+
+def written_once(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """Write ``build()`` once per session and input folder; read it back after."""
+    key = _key(spark, data_dir, name)
+    if key not in _WRITTEN:
+        path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+        build().write.mode("overwrite").parquet(path)
+        _WRITTEN[key] = path
+    return spark.read.parquet(_WRITTEN[key])
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_ops.merge_history(read_table(spark, data_dir, "quotes"))
 

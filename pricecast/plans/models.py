@@ -17,24 +17,12 @@ from pricecast.operators import calendars as cal
 from pricecast.operators import features as feat
 from pricecast.operators import forecast as fc
 from pricecast.operators import modeling as mdl
+from pricecast.operators import saved_models as saved
 from pricecast.operators.panel import feature_table
-from pricecast.plans.common import DEFAULT_AS_OF, shared_daily_prices
+from pricecast.plans.common import DEFAULT_AS_OF, is_written, shared_daily_prices, written_once
 from pricecast.plans.factors import factor_table_for, weather
-from pricecast.session import shared_dir
-from pricecast.sources.tables import files_version, read_table
-
-_WRITTEN: dict[tuple, str] = {}
-
-
-def _once(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    """Write ``build()`` once per session and input folder; read it back after."""
-    key = _key(spark, data_dir, name)
-    if key not in _WRITTEN:
-        path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
-        build().write.mode("overwrite").parquet(path)
-        _WRITTEN[key] = path
-    return spark.read.parquet(_WRITTEN[key])
-
+from pricecast.session import lasting_dir, shared_dir
+from pricecast.sources.tables import read_table
 
 def _origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.history_origin(features(spark, data_dir))
@@ -47,7 +35,7 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
         peer = feat.peer_market_price(daily, markets)
         return feature_table(daily, factor_table_for(spark, data_dir, daily), markets, weather(spark, data_dir), peer,
                              feat.history_origin(daily))
-    return _once(spark, data_dir, "market-feature-table", build)
+    return written_once(spark, data_dir, "market-feature-table", build)
 
 
 def market_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,25 +49,20 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows of all markets, written once for jobs that read them many times."""
-    return _once(spark, data_dir, "training-targets", lambda: _targets(spark, data_dir))
+    return written_once(spark, data_dir, "training-targets", lambda: _targets(spark, data_dir))
 
 
 def inputs(spark: SparkSession, data_dir: str) -> list[str]:
     return mdl.model_inputs(features(spark, data_dir))
 
 
-def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
-    """Changes with every input file, so results follow the data within a session."""
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), name, files_version(spark, data_dir))
-
-
 def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward predictions of every candidate setting, written once.
 
     Settings selection, the registry's metrics and residual spread, and
     the backtest of the default setting all read this one table.
     """
-    return _once(spark, data_dir, "fold-predictions",
+    return written_once(spark, data_dir, "fold-predictions",
                  lambda: mdl.fold_predictions(_targets(spark, data_dir), inputs(spark, data_dir),
                                               mdl.BOOST_CANDIDATES))
 
@@ -90,7 +73,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     Reuses the all-candidate predictions when this session already wrote
     them; otherwise fits only the default setting.
     """
-    if _key(spark, data_dir, "fold-predictions") in _WRITTEN:
+    if is_written(spark, data_dir, "fold-predictions"):
         preds = fold_predictions(spark, data_dir).where(F.col("candidate") == 1)
     else:
         preds = mdl.fold_predictions(_targets(spark, data_dir), inputs(spark, data_dir), mdl.BOOST_CANDIDATES,
@@ -112,18 +95,27 @@ def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         return mdl.train_registry(_targets(spark, data_dir), inputs(spark, data_dir), mdl.BOOST_CANDIDATES,
                                   F.current_timestamp(), fold_predictions(spark, data_dir))
-    return _once(spark, data_dir, "model-registry", build)
+    return written_once(spark, data_dir, "model-registry", build)
 
 
 def hyperparameter_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.hyperparameter_table(mdl.candidate_scores(fold_predictions(spark, data_dir)), mdl.BOOST_CANDIDATES)
 
 
-def market_model_training(spark: SparkSession, data_dir: str, metrics_path: str | None = None) -> DataFrame:
-    """Train and register one model per market; also export the metrics as JSON."""
+def models_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the models of a data folder are kept for later sessions."""
+    return f"{lasting_dir(spark)}/saved-models/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex}"
+
+
+def market_model_training(spark: SparkSession, data_dir: str, metrics_path: str | None = None, models_path: str | None = None,
+                          as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Train one model per market; save the models with their next forecasts, and export the metrics as JSON."""
     reg = registry(spark, data_dir)
     target = metrics_path or f"{shared_dir(spark)}/model-metrics-{uuid.uuid4().hex}"
     reg.drop("model", "medians", "importances").write.mode("overwrite").json(target)
+    path = models_path or models_folder(spark, data_dir)
+    saved.save_models(reg, path)
+    saved.save_forecasts(next_prices(spark, data_dir, reg, as_of).join(reg.select("market", "trained_at"), "market"), path, as_of)
     return reg.select(*mdl.REGISTRY_COLUMNS)
 
 
@@ -141,15 +133,47 @@ def _horizon(spark, data_dir, as_of, steps=10):
                               as_of, steps)
 
 
-def future_feature_row(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Model inputs of each scheduled, modelled market's next tender."""
+def _next_inputs(spark: SparkSession, data_dir: str, reg: DataFrame, as_of: str) -> DataFrame:
+    """Inputs of the next tender of each scheduled market with a model in ``reg``."""
     f = _until(features(spark, data_dir), as_of)
-    reg = registry(spark, data_dir)
     ok = reg.where(F.col("model").isNotNull()).select("market")
-    first = _horizon(spark, data_dir, as_of).where(F.col("step") == 1).join(ok, "market", "left_semi")
-    known = fc.frozen_inputs(f)
-    tail = fc.recent_tail(f)
-    return fc.step_features(tail, first, known, read_table(spark, data_dir, "markets"), _origin(spark, data_dir))
+    first = _horizon(spark, data_dir, as_of, 1).join(ok, "market", "left_semi")
+    return fc.step_features(fc.recent_tail(f), first, fc.frozen_inputs(f), read_table(spark, data_dir, "markets"), _origin(spark, data_dir))
+
+
+def future_feature_row(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Model inputs of each scheduled, modelled market's next tender."""
+    return _next_inputs(spark, data_dir, registry(spark, data_dir), as_of)
+
+
+def next_prices(spark: SparkSession, data_dir: str, reg: DataFrame, as_of: str) -> DataFrame:
+    """Unrounded forecasts of the models in ``reg``: market, target_date, last_modal, price."""
+    rows = _next_inputs(spark, data_dir, reg, as_of).checkpoint()  # read twice
+    return rows.select("market", "date", "modal_lag_1").join(mdl.score_rows(rows, reg), ["market", "date"]).select(
+        "market", F.col("date").alias("target_date"), F.col("modal_lag_1").alias("last_modal"),
+        (F.col("modal_lag_1") * F.exp("score")).alias("price"))
+
+
+def saved_model_forecast(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, models_path: str | None = None) -> DataFrame:
+    """Next-tender forecasts from saved models, next to those that they gave when trained.
+
+    Nothing is trained if any model was saved, by whatever session; otherwise that is done first.
+    """
+    path = models_path or models_folder(spark, data_dir)
+    if saved.load_models(spark, path).isEmpty():
+        market_model_training(spark, data_dir, models_path=path, as_of=as_of)
+    reg = saved.load_models(spark, path)
+    trained = saved.load_forecasts(spark, path, as_of).withColumnRenamed("price", "trained_price")
+    return next_prices(spark, data_dir, reg, as_of).join(reg.select("market", "trained_at"), "market") \
+        .join(trained, ["market", "trained_at"], "left") \
+        .select("market", "target_date", "trained_at", "last_modal", "trained_price", F.col("price").alias("loaded_price"))
+
+
+def horizon_backtest(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
+    """Ten-step forecasts from the start of every backtest fold, to see how errors grow with each step ahead."""
+    targets, names = stored_targets(spark, data_dir), inputs(spark, data_dir)
+    fitted = written_once(spark, data_dir, "fold-models", lambda: mdl.fold_models(targets, names, mdl.BOOST_CANDIDATES[0]))
+    return fc.horizon_backtest(features(spark, data_dir), targets, fitted, read_table(spark, data_dir, "markets"), _origin(spark, data_dir), steps)
 
 
 def horizon(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, steps: int = 10) -> DataFrame:
@@ -157,7 +181,7 @@ def horizon(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, step
         return fc.horizon_forecast(_until(features(spark, data_dir), as_of), _horizon(spark, data_dir, as_of, steps),
                                    registry(spark, data_dir), read_table(spark, data_dir, "markets"),
                                    _origin(spark, data_dir), steps)
-    return _once(spark, data_dir, f"horizon-{as_of}-{steps}", build)
+    return written_once(spark, data_dir, f"horizon-{as_of}-{steps}", build)
 
 
 def recursive_horizon_forecast(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, steps: int = 10) -> DataFrame:
@@ -166,13 +190,21 @@ def recursive_horizon_forecast(spark: SparkSession, data_dir: str, as_of: str =
 
 
 def next_tender_forecast(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    h = horizon(spark, data_dir, as_of).where(F.col("step") == 1)
-    known = fc.last_known(_until(features(spark, data_dir), as_of)).select("market", "last_modal")
-    rows = h.join(known, "market")
+    rows = next_prices(spark, data_dir, registry(spark, data_dir), as_of)
     change = F.bround("price").cast("long") - F.bround("last_modal").cast("long")
     pct = F.when(F.col("last_modal") == 0, F.lit(0.0)).otherwise(
         F.bround((F.col("price") - F.col("last_modal")) / F.col("last_modal") * 100, 1))
     return rows.select(
-        "market", F.col("tender_date").alias("target_date"), "last_modal",
+        "market", "target_date", "last_modal",
         F.bround("price").cast("long").alias("predicted"), change.alias("change"), pct.alias("pct_change"),
         F.when(change >= 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"))
+
+
+def forecast_price_range(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Next-tender forecasts with a low and a high price, one spread of the model's past errors away."""
+    reg = registry(spark, data_dir)
+    rows = next_prices(spark, data_dir, reg, as_of).join(reg.select("market", "residual_spread"), "market")
+    whole = lambda price: F.bround(price).cast("long")
+    return rows.select("market", "target_date", whole(F.col("price")).alias("predicted"),
+                       whole(F.col("price") * F.exp(-F.col("residual_spread"))).alias("low"),
+                       whole(F.col("price") * F.exp("residual_spread")).alias("high"), "residual_spread")

@@ -65,6 +65,12 @@ def market_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     return spark.read.schema(report.schema).json(target)
 
 
+def market_card_text(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The ready-to-print texts of each market's forecast card."""
+    _, best = _best(spark, data_dir)
+    return rep.card_text(models.registry(spark, data_dir), models.next_tender_forecast(spark, data_dir, as_of), best)
+
+
 def localized_message(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     subscribers = read_table(spark, data_dir, "subscribers")
     wanted = subscribers.where(F.col("market").isNotNull() & F.col("locale").isNotNull()) \

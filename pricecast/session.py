@@ -54,6 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder above ``shared_dir``, which later sessions with the same setting find again."""
+    return shared_dir(spark).rpartition("/")[0]
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
     """Use ``fallback`` as checkpoint folder only when the session names none."""
     sc = spark.sparkContext
