@@ -143,6 +143,24 @@ def peer_market_price(daily: DataFrame, markets: DataFrame | None = None,
     )
 
 
+def market_lead_lag(targets: DataFrame) -> DataFrame:
+    """How closely each market's returns follow the latest earlier return of every other market.
+
+    A return of the leader counts from the next day up to and on the day of its following one.
+    Written out for these days, at most one row per market and calendar day, it meets the
+    followers' rows by date alone, without a range join.
+    """
+    last_day = targets.agg(F.max("date").alias("last_day"))
+    until = F.coalesce(F.lead("date").over(by_market()), F.col("last_day"))
+    leading = targets.crossJoin(F.broadcast(last_day)).select("market", "target", F.date_add("date", 1).alias("first"), until.alias("until"))
+    standing = leading.where("first <= until").select(
+        F.col("market").alias("leader"), F.col("target").alias("led"), F.explode(F.sequence("first", "until")).alias("date"))
+    pairs = targets.select(F.col("market").alias("follower"), "date", "target").join(standing, "date").where("leader != follower")
+    flat = (F.max("led") - F.min("led") < 1e-9) | (F.max("target") - F.min("target") < 1e-9)
+    correlation = F.try_divide(F.covar_pop("led", "target"), F.stddev_pop("led") * F.stddev_pop("target"))
+    return pairs.groupBy("leader", "follower").agg(F.count(F.lit(1)).alias("matches"), F.when(~flat, correlation).alias("correlation"))
+
+
 def history_origin(daily: DataFrame) -> DataFrame:
     """One row: the earliest date of the whole input, over all markets."""
     return daily.agg(F.min("date").alias("origin"))

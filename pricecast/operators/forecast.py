@@ -94,6 +94,32 @@ def step_features(tail: DataFrame, targets: DataFrame, known: DataFrame, markets
     )
 
 
+def next_inputs(features: DataFrame, tenders: DataFrame, registry: DataFrame, markets: DataFrame, origin: DataFrame) -> DataFrame:
+    """Model inputs of the first of ``tenders`` for each market with a model in ``registry``."""
+    ok = registry.where(F.col("model").isNotNull()).select("market")
+    first = tenders.where("step = 1").join(ok, "market", "left_semi")
+    return step_features(recent_tail(features), first, frozen_inputs(features), markets, origin)
+
+
+def next_prices(inputs: DataFrame, registry: DataFrame) -> DataFrame:
+    """Unrounded forecasts from ``next_inputs``: market, target_date, last_modal, price."""
+    inputs = inputs.checkpoint()  # read twice
+    return inputs.select("market", "date", "modal_lag_1").join(score_rows(inputs, registry), ["market", "date"]).select(
+        "market", F.col("date").alias("target_date"), F.col("modal_lag_1").alias("last_modal"),
+        (F.col("modal_lag_1") * F.exp("score")).alias("price"))
+
+
+def next_tender_forecast(prices: DataFrame) -> DataFrame:
+    """Rounded forecasts with their change from the last price."""
+    change = F.bround("price").cast("long") - F.bround("last_modal").cast("long")
+    pct = F.when(F.col("last_modal") == 0, F.lit(0.0)).otherwise(
+        F.bround((F.col("price") - F.col("last_modal")) / F.col("last_modal") * 100, 1))
+    return prices.select(
+        "market", "target_date", "last_modal",
+        F.bround("price").cast("long").alias("predicted"), change.alias("change"), pct.alias("pct_change"),
+        F.when(change >= 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"))
+
+
 def horizon_forecast(features: DataFrame, horizon: DataFrame, registry: DataFrame, markets: DataFrame,
                      origin: DataFrame, steps: int | None = None,
                      scorer: Callable[[DataFrame], DataFrame] | None = None, peers: DataFrame | None = None) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.operators import calendars as cal
+from pricecast.operators import factor_store as fs
 from pricecast.operators import factors as fac
-from pricecast.plans.common import DEFAULT_AS_OF, HISTORY_SQL, history
+from pricecast.plans.common import DEFAULT_AS_OF, HISTORY_SQL, history, written_once
+from pricecast.session import shared_dir
 from pricecast.sources import payloads as pay
 from pricecast.sources.tables import read_optional, read_table
 
@@ -39,12 +44,38 @@ def factor_table_for(spark: SparkSession, data_dir: str, daily: DataFrame) -> Da
     return factor_table(spark, data_dir, end=max(last or "", cal.DEFAULT_END))
 
 
+def stored_factors(spark: SparkSession, data_dir: str, daily: DataFrame) -> DataFrame:
+    """All factor values up to the last price, written once as a factor table for the jobs that build features."""
+    def build():
+        return fs.factor_values(factor_table_for(spark, data_dir, daily), weather(spark, data_dir))
+    return written_once(spark, data_dir, "factor-values", build)
+
+
+def factor_table_refresh(spark: SparkSession, data_dir: str, since: str = "2026-01-04", old_workbook: str = "monthly_prices_2025_12.xlsx",
+                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store the factor table as it was before ``since``, then bring it up to ``as_of``; returns the values that changed."""
+    def values(end, workbook, known):
+        spine = cal.calendar_spine(spark, cal.DEFAULT_START, end)
+        table = fac.daily_factor_table(spine, monthly_benchmark(spark, data_dir), pay.fx_rate_flatten(known(read_optional(spark, data_dir, "fx_payloads"))),
+                                       read_optional(spark, data_dir, "holidays"), workbook)
+        rain = pay.weather_flatten(known(read_optional(spark, data_dir, "weather_payloads")))
+        return fs.factor_values(table, rain.join(F.broadcast(spine), "date", "left_semi"))
+
+    out = f"{shared_dir(spark)}/factor-table-{uuid.uuid4().hex}"
+    before = F.to_date(F.lit(since))
+    day_before = str(date.fromisoformat(since) - timedelta(days=1))
+    fs.write_factors(values(day_before, old_workbook, lambda payloads: payloads.where(F.col("fetched_at") < before)), f"{out}/values")
+    return fs.refresh_factors(spark, values(as_of, None, lambda payloads: payloads), f"{out}/values", f"{out}/scratch")
+
+
 def download_link_extract(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_FILE_NAME,
                           fallback: str | None = None) -> DataFrame:
     return pay.download_link_extract(read_table(spark, data_dir, "landing_pages"), file_name, fallback)
 
 
-def benchmark_sheet_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_sheet_extract(spark: SparkSession, data_dir: str, problems: str | None = None) -> DataFrame:
+    """The benchmark column of each workbook; those without it are reported in the table ``problems``."""
+    benchmark_sheet_problems(spark, data_dir).write.mode("overwrite").parquet(problems or f"{shared_dir(spark)}/sheet-problems-{uuid.uuid4().hex}")
     return pay.benchmark_sheet_extract(read_table(spark, data_dir, "sheet_cells"))
 
 
@@ -60,7 +91,9 @@ def fx_rate_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx_rates(spark, data_dir)
 
 
-def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_flatten(spark: SparkSession, data_dir: str, problems: str | None = None) -> DataFrame:
+    """Daily weather by location; responses with arrays of unequal length are reported in the table ``problems``."""
+    weather_payload_mismatch(spark, data_dir).write.mode("overwrite").parquet(problems or f"{shared_dir(spark)}/weather-problems-{uuid.uuid4().hex}")
     return weather(spark, data_dir)
 
 
@@ -74,14 +107,15 @@ def festival_calendar(spark: SparkSession, data_dir: str, start: str = cal.DEFAU
 
 
 def daily_factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return factor_table(spark, data_dir)
+    """Benchmark, exchange rate and festivals of every day, written once as a table."""
+    return written_once(spark, data_dir, "daily-factor-table", lambda: factor_table(spark, data_dir))
 
 
 def daily_factor_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     w = weather(spark, data_dir)
     # Column names must be fixed before planning; the location list is a small dimension.
     locations = sorted(r.location for r in w.where(F.col("location").isNotNull()).select("location").distinct().collect())
-    return fac.daily_factor_wide(factor_table(spark, data_dir), w, locations)
+    return fac.daily_factor_wide(daily_factor_table(spark, data_dir), w, locations)
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,11 @@ def trailing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summ.trailing_summary(daily.join(market_factors(spark, data_dir, daily), ["market", "date"]))
 
 
+def market_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which markets move first: the correlation of every market's price changes with earlier ones elsewhere."""
+    return feat.market_lead_lag(training_targets(spark, data_dir).checkpoint())
+
+
 def targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.training_targets(feat.history_features(daily_prices(spark, data_dir)))
 
@@ -302,3 +307,13 @@ FROM (SELECT DISTINCT t.market, x.feature FROM t, (SELECT DISTINCT feature FROM
 LEFT JOIN l ON l.market = k.market AND l.feature = k.feature
 GROUP BY k.market, k.feature
 """
+
+MARKET_LEAD_LAG_SQL = f"""
+WITH t AS MATERIALIZED (SELECT market, date, target FROM ({TRAINING_TARGETS_SQL}) x),
+p AS (SELECT l.market AS leader, f.market AS follower, f.target AS y, l.target AS x
+      FROM t f JOIN (SELECT *, lead(date) OVER (PARTITION BY market ORDER BY date) AS until FROM t) l
+      ON l.market != f.market AND l.date < f.date AND (l.until IS NULL OR f.date <= l.until))
+SELECT leader, follower, count(*) AS matches,
+       CASE WHEN max(x) - min(x) >= 1e-9 AND max(y) - min(y) >= 1e-9 THEN corr(x, y) END AS correlation
+FROM p GROUP BY leader, follower
+"""

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from pricecast.operators import backtest as bt
 from pricecast.operators import calendars as cal
+from pricecast.operators import factor_store as fs
 from pricecast.operators import features as feat
 from pricecast.operators import forecast as fc
 from pricecast.operators import modeling as mdl
 from pricecast.operators import saved_models as saved
 from pricecast.operators.panel import feature_table
 from pricecast.plans.common import DEFAULT_AS_OF, is_written, shared_daily_prices, written_once
-from pricecast.plans.factors import factor_table_for, weather
+from pricecast.plans.factors import stored_factors
 from pricecast.session import lasting_dir, shared_dir
 from pricecast.sources.tables import read_table
 
@@ -31,13 +32,16 @@ def _origin(spark: SparkSession, data_dir: str) -> DataFrame:
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         daily = shared_daily_prices(spark, data_dir)
-        markets = read_table(spark, data_dir, "markets")
-        peer = feat.peer_market_price(daily, markets)
-        return feature_table(daily, factor_table_for(spark, data_dir, daily), markets, weather(spark, data_dir), peer,
-                             feat.history_origin(daily))
+        return build_features(daily, stored_factors(spark, data_dir, daily), read_table(spark, data_dir, "markets"))
     return written_once(spark, data_dir, "market-feature-table", build)
 
 
+def build_features(daily: DataFrame, factors: DataFrame, markets: DataFrame) -> DataFrame:
+    """The feature table from daily prices and the stored factor values."""
+    return feature_table(daily, fs.daily_factors(factors), markets, fs.local_weather(factors), feat.peer_market_price(daily, markets),
+                         feat.history_origin(daily))
+
+
 def market_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point-in-time feature table, written once as Parquet."""
     return features(spark, data_dir)
@@ -134,11 +138,8 @@ def _horizon(spark, data_dir, as_of, steps=10):
 
 
 def _next_inputs(spark: SparkSession, data_dir: str, reg: DataFrame, as_of: str) -> DataFrame:
-    """Inputs of the next tender of each scheduled market with a model in ``reg``."""
-    f = _until(features(spark, data_dir), as_of)
-    ok = reg.where(F.col("model").isNotNull()).select("market")
-    first = _horizon(spark, data_dir, as_of, 1).join(ok, "market", "left_semi")
-    return fc.step_features(fc.recent_tail(f), first, fc.frozen_inputs(f), read_table(spark, data_dir, "markets"), _origin(spark, data_dir))
+    return fc.next_inputs(_until(features(spark, data_dir), as_of), _horizon(spark, data_dir, as_of, 1), reg,
+                          read_table(spark, data_dir, "markets"), _origin(spark, data_dir))
 
 
 def future_feature_row(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -147,11 +148,8 @@ def future_feature_row(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
 
 
 def next_prices(spark: SparkSession, data_dir: str, reg: DataFrame, as_of: str) -> DataFrame:
-    """Unrounded forecasts of the models in ``reg``: market, target_date, last_modal, price."""
-    rows = _next_inputs(spark, data_dir, reg, as_of).checkpoint()  # read twice
-    return rows.select("market", "date", "modal_lag_1").join(mdl.score_rows(rows, reg), ["market", "date"]).select(
-        "market", F.col("date").alias("target_date"), F.col("modal_lag_1").alias("last_modal"),
-        (F.col("modal_lag_1") * F.exp("score")).alias("price"))
+    """Unrounded forecasts of the models in ``reg``."""
+    return fc.next_prices(_next_inputs(spark, data_dir, reg, as_of), reg)
 
 
 def saved_model_forecast(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, models_path: str | None = None) -> DataFrame:
@@ -190,14 +188,7 @@ def recursive_horizon_forecast(spark: SparkSession, data_dir: str, as_of: str =
 
 
 def next_tender_forecast(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    rows = next_prices(spark, data_dir, registry(spark, data_dir), as_of)
-    change = F.bround("price").cast("long") - F.bround("last_modal").cast("long")
-    pct = F.when(F.col("last_modal") == 0, F.lit(0.0)).otherwise(
-        F.bround((F.col("price") - F.col("last_modal")) / F.col("last_modal") * 100, 1))
-    return rows.select(
-        "market", "target_date", "last_modal",
-        F.bround("price").cast("long").alias("predicted"), change.alias("change"), pct.alias("pct_change"),
-        F.when(change >= 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"))
+    return fc.next_tender_forecast(next_prices(spark, data_dir, registry(spark, data_dir), as_of))
 
 
 def forecast_price_range(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -16,7 +16,7 @@ from pricecast.operators import modeling
 from pricecast.operators import pooled
 from pricecast.operators.reports import card_text
 from pricecast.plans import features as price_queries
-from pricecast.plans import factors, models, panel, reports
+from pricecast.plans import factors, models, panel, reports, tender_day
 from tests.compare import assert_same, duck
 
 MEAN = [dict(kind="boost", n_trees=0, max_depth=depth) for depth in (1, 2, 3)]
@@ -146,6 +146,26 @@ def test_reports(spark, data):
     assert len(cards) == len(duck(data, TRAINING_SQL))
 
 
+def test_the_run_after_a_tender_day(spark, data, tmp_path):
+    out = f"{tmp_path}/run"
+    found = {r.market: r for r in tender_day.tender_day_run(spark, data, out=out).collect()}
+    log = {r.step: r for r in spark.read.json(f"{out}/log").collect()}
+    assert [name for name, r in log.items() if r.outcome != "ok"] == [] and {"features", "registry", "prices", "reports"} <= set(log)
+    history = spark.read.parquet(f"{out}/refresh/history")
+    pages = {r.market: r["count"] for r in history.where("page_id IS NOT NULL").groupBy("market").count().collect()}
+    assert {m: r.page_rows for m, r in found.items()} == {m: pages.get(m, 0) for m in found}
+    assert all((r.predicted is not None) == (r.status == "ok" and r.target_date is not None) for r in found.values())
+    assert spark.read.parquet(f"{out}/reports").count() == sum(r.predicted is not None for r in found.values()) > 0
+
+
+def test_a_run_without_outside_sources(spark, data, tmp_path):
+    for name in ("quotes", "report_pages", "markets"):
+        os.symlink(f"{data}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    rows = tender_day.tender_day_run(spark, str(tmp_path), out=f"{tmp_path}/run").collect()
+    assert sum(r.predicted is not None for r in rows) > 0
+    assert {r.outcome for r in spark.read.json(f"{tmp_path}/run/log").collect()} == {"ok"}
+
+
 def test_card_texts(spark):
     registry = spark.createDataFrame([("K.R. PETE (new)", 2.06, 1234.9), ("ÉLAN", None, None), ("o'neil", 0.0, 0.4)], "market string, mape double, mae double")
     forecast = spark.createDataFrame([("K.R. PETE (new)", dt.date(2026, 8, 24), 31376, 1376, 4.6), ("o'neil", dt.date(2026, 8, 25), 900, -1000, -52.6)],
