@@ -25,6 +25,8 @@ COUNT_BITS = 20
 #: Bits of the filter for documents that may have partners.
 _FILTER_BITS = 22
 _MOST_SHARED = 8
+#: Tasks over which the copies of one text are spread.
+_SALTS = 16
 #: Comparing two whole sets costs as much as reading so many entries of a shingle's document list.
 _COMPARE = 20
 
@@ -171,7 +173,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     all_sets = written(_prefixes(docs, shingle_counts(docs), percent), "shingle-prefixes")
     filled = all_sets.where("size > 0 AND doc_id IS NOT NULL")
     equal = filled.groupBy("checksum", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = written(filled.select("doc_id", "checksum", "size").join(equal, ["checksum", "size"])
+    # A group of copies may hold a large part of all documents, so each is met in several tasks.
+    spread = equal.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = filled.select("doc_id", "checksum", "size", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int").alias("salt"))
+    copies = written(salted.join(spread, ["checksum", "size", "salt"])
                      .where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "equal-sets")
     single = filled.join(copies, filled["doc_id"] == copies["a"], "left_anti")
     listed = single.select(F.posexplode("prefix").alias("place", "shingle"), "doc_id", "size", "need")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.llm.storage import written
 from pricecast.llm.tokens import REMEMBERED, ByteLetters, load
 
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -58,8 +59,8 @@ def _lengths(path: str, frequent: tuple[tuple[str, int], ...]) -> PieceLengths:
     return PieceLengths(path, dict(frequent))
 
 
-def frequent_pieces(docs: DataFrame, most: int = 1 << 16) -> list[str]:
-    """The most frequent pieces of all texts, at most ``most``.
+def frequent_pieces(docs: DataFrame, most: int = 1 << 17) -> list[str]:
+    """The pieces that make up at least one in ``most`` of all pieces, so there are never more than that.
 
     Each task counts its own texts and sends on its commonest pieces only.
     The list decides how fast counting is, never what it returns.
@@ -72,12 +73,13 @@ def frequent_pieces(docs: DataFrame, most: int = 1 << 16) -> list[str]:
                 seen.update(PIECE.findall(text or ""))
                 if len(seen) > REMEMBERED:
                     seen = Counter(dict(seen.most_common(REMEMBERED // 2)))
-        top = seen.most_common(most // 2)
+        top = seen.most_common(1 << 15)
         yield pa.record_batch([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["piece", "n"])
 
     pieces = docs.select("text").mapInArrow(counted, "piece string, n long").where(F.length("piece") < 64)
-    top = pieces.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(most)
-    return [r.piece for r in top.select("piece").collect()]
+    total = written(pieces.groupBy("piece").agg(F.sum("n").alias("n")), "piece-counts")
+    every = total.agg(F.sum("n")).first()[0] or 0
+    return sorted(r.piece for r in total.where(F.col("n") * most >= every).select("piece").collect())
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
