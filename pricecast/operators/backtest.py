@@ -82,14 +82,9 @@ def no_change_predictions(targets: DataFrame) -> DataFrame:
 def median_impute(train_rows: DataFrame, features: list[str] = PRICE_FEATURES) -> DataFrame:
     """Exact per-market median of each feature (0.0 when all are null).
 
-    Features are unpivoted to long form so one aggregation covers them all.
+    One aggregation takes the medians of all features, and its few rows are turned to long form.
     """
-    long = train_rows.select(
-        "market",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-                            for c in features])).alias("kv"),
-    ).select("market", "kv.feature", "kv.value")
-    return long.groupBy("market", "feature").agg(
-        F.coalesce(F.median("value"), F.lit(0.0)).alias("median"),
-        F.count("value").alias("non_null"),
-    )
+    wide = train_rows.groupBy("market").agg(*(
+        F.struct(F.lit(c).alias("feature"), F.coalesce(F.median(F.col(c).cast("double")), F.lit(0.0)).alias("median"), F.count(c).alias("non_null")).alias(c)
+        for c in features))
+    return wide.select("market", F.inline(F.array(*features)))

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
-from pricecast.operators.learner import SeedEnsemble, TreeEnsemble
+from pricecast.operators.learner import TreeEnsemble
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,13 +33,7 @@ def design(frame: pd.DataFrame, inputs: list[str], medians: dict[str, float]) ->
     return X.fillna(value=medians).to_numpy()
 
 
-def make_model(params: dict, n_seeds: int = 1):
-    if n_seeds > 1:
-        return SeedEnsemble(params, n_seeds=n_seeds, base_seed=int(params.get("seed", 42)))
-    return TreeEnsemble(**params)
-
-
-def fold_fitter(inputs: list[str], candidates: list[dict], n_seeds: int = 1):
+def fold_fitter(inputs: list[str], candidates: list[dict]):
     """Group function: fit one (market, fold, candidate) and score its test rows."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         train = pdf[pdf["role"] == "train"].sort_values("date")
@@ -47,7 +41,7 @@ def fold_fitter(inputs: list[str], candidates: list[dict], n_seeds: int = 1):
         params = candidates[int(pdf["candidate"].iloc[0]) - 1]
         meds = medians_of(train, inputs)
         weight = train["weight"].to_numpy(float) if "weight" in train else None
-        model = make_model(params, n_seeds).fit(design(train, inputs, meds), train["target"].to_numpy(float), weight)
+        model = TreeEnsemble(**params).fit(design(train, inputs, meds), train["target"].to_numpy(float), weight)
         score = model.predict(design(test, inputs, meds))
         lag1 = test["modal_lag_1"].to_numpy(float)
         return pd.DataFrame({
@@ -69,7 +63,7 @@ def final_fitter(inputs: list[str], candidates: list[dict]):
         rows = pdf.sort_values("date")
         params = candidates[int(rows["candidate"].iloc[0]) - 1]
         meds = medians_of(rows, inputs)
-        model = make_model(params).fit(design(rows, inputs, meds), rows["target"].to_numpy(float))
+        model = TreeEnsemble(**params).fit(design(rows, inputs, meds), rows["target"].to_numpy(float))
         return pd.DataFrame({
             "market": [rows["market"].iloc[0]],
             "model": [model.to_bytes()],

@@ -51,7 +51,11 @@ def valid_quotes(parsed: DataFrame) -> DataFrame:
 
 def quote_rejects(quotes: DataFrame) -> DataFrame:
     """Landed rows that cannot enter the history, once per ``(batch, seq)``."""
-    parsed = parse_quotes(quotes)
+    return rejected(parse_quotes(quotes))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """``quote_rejects`` of rows that are parsed already."""
     bad = parsed.where(F.col("date").isNull() | F.col("market").isNull())
     return (
         bad.select(

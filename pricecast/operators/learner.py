@@ -229,18 +229,3 @@ class TreeEnsemble:
         bounds = np.concatenate([[0], np.cumsum(z["sizes"])])
         m.trees = [{k: a[lo:hi] for k, a in arrays.items()} for lo, hi in zip(bounds[:-1], bounds[1:])]
         return m
-
-
-class SeedEnsemble:
-    """Copies of one model trained with consecutive seeds; predictions averaged."""
-
-    def __init__(self, params: dict, n_seeds=5, base_seed=42):
-        self.members = [TreeEnsemble(**{**params, "seed": base_seed + i}) for i in range(n_seeds)]
-
-    def fit(self, X, y, weight=None):
-        for m in self.members:
-            m.fit(X, y, weight)
-        return self
-
-    def predict(self, X):
-        return np.mean([m.predict(X) for m in self.members], axis=0)

@@ -68,7 +68,7 @@ def fold_memberships(targets: DataFrame) -> DataFrame:
 
 
 def fold_predictions(targets: DataFrame, inputs: list[str], candidates: list[dict],
-                     use: list[int] | None = None, n_seeds: int = 1) -> DataFrame:
+                     use: list[int] | None = None) -> DataFrame:
     """One-step-ahead predictions for every kept fold's test rows.
 
     ``use`` lists the 1-based candidates to fit (all by default).
@@ -83,7 +83,18 @@ def fold_predictions(targets: DataFrame, inputs: list[str], candidates: list[dic
     keys = ["market", "fold", "candidate"]
     members = members.repartition(fit_partitions(members), *keys)
     return members.groupBy(*keys).applyInPandas(
-        fitting.fold_fitter(inputs, candidates, n_seeds), fitting.FOLD_PREDICTIONS_SCHEMA)
+        fitting.fold_fitter(inputs, candidates), fitting.FOLD_PREDICTIONS_SCHEMA)
+
+
+def seed_ensemble(targets: DataFrame, inputs: list[str], candidate: dict, n_seeds: int) -> DataFrame:
+    """``fold_predictions`` of copies of one model trained with consecutive seeds, their predicted returns averaged.
+
+    Every copy is a group of its own, so the copies of one fold are fitted in parallel.
+    """
+    copies = [{**candidate, "seed": candidate.get("seed", 42) + i} for i in range(n_seeds)]
+    lag = F.col("predicted") / F.exp("score")
+    return fold_predictions(targets, inputs, copies).groupBy("market", "date", "fold").agg(
+        F.min("actual").alias("actual"), (F.min(lag) * F.exp(F.avg("score"))).alias("predicted"))
 
 
 def fold_models(targets: DataFrame, inputs: list[str], candidate: dict) -> DataFrame:

@@ -90,9 +90,7 @@ def backtest_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_ensemble_backtest(spark: SparkSession, data_dir: str, n_seeds: int = 5) -> DataFrame:
-    preds = mdl.fold_predictions(_targets(spark, data_dir), inputs(spark, data_dir), mdl.BOOST_CANDIDATES,
-                                 use=[1], n_seeds=n_seeds)
-    return preds.select("market", "date", "fold", "actual", "predicted")
+    return mdl.seed_ensemble(_targets(spark, data_dir), inputs(spark, data_dir), mdl.BOOST_CANDIDATES[0], n_seeds)
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:

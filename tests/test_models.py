@@ -10,7 +10,7 @@ from pricecast.operators import backtest as bt
 from pricecast.operators import features as feat
 from pricecast.operators import forecast as fc
 from pricecast.operators import modeling as mdl
-from pricecast.operators.learner import SeedEnsemble, TreeEnsemble
+from pricecast.operators.learner import TreeEnsemble
 
 D = dt.date
 
@@ -36,14 +36,6 @@ def test_learner_finds_planted_signal(kind):
     assert np.allclose(again.predict(X[400:]), pred)
 
 
-def test_seed_ensemble_is_mean_of_members():
-    X, y = _planted(200, seed=1)
-    params = dict(kind="boost", n_trees=20, max_depth=3, learning_rate=0.1, subsample=0.8, colsample=0.8)
-    ens = SeedEnsemble(params, n_seeds=3, base_seed=42).fit(X, y)
-    members = [TreeEnsemble(**{**params, "seed": 42 + i}).fit(X, y).predict(X) for i in range(3)]
-    assert np.allclose(ens.predict(X), np.mean(members, axis=0))
-
-
 def _series(spark, n=40, markets=("A", "B")):
     rows = []
     for m_i, m in enumerate(markets):
@@ -143,3 +135,14 @@ def test_frozen_inputs_of_a_forecast(spark):
     assert {m: r.peer_price for m, r in got.items()} == {"A": 300.0, "B": 300.0, "C": 250.0}
     alone = fc.frozen_inputs(features.where("market = 'A'")).first()
     assert alone.last_modal == 139.0 and alone.peer_price is None
+
+
+def test_seed_ensemble_averages_returns(spark):
+    targets = bt.training_targets(feat.history_features(_series(spark, n=40, markets=("A",))))
+    setting = dict(kind="boost", n_trees=5, max_depth=2, learning_rate=0.3, subsample=0.5, seed=7)
+    inputs = ["modal_lag_1", "modal_roll_mean_4"]
+    single = [{r.date: r for r in mdl.fold_predictions(targets, inputs, [{**setting, "seed": 7 + i}]).collect()} for i in range(2)]
+    for r in mdl.seed_ensemble(targets, inputs, setting, 2).collect():
+        a, b = (copy[r.date] for copy in single)
+        assert r.actual == a.actual and r.predicted == pytest.approx((a.predicted * b.predicted) ** 0.5)
+    assert any(single[0][d].score != single[1][d].score for d in single[0])
