@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from pricecast.llm.storage import written
 
 
+#: Tasks over which the links of one node are spread.
+_SALTS = 16
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node each node can reach: ``node`` and ``component``.
 
@@ -28,7 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         # First all greater neighbours of a node point at its least one, then its lesser neighbours do.
         both = edges.union(edges.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
-        up = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
+        # The centre of a large star has most links, so these are met in several tasks.
+        spread = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        salted = both.where("root > node").withColumn("salt", F.pmod(F.xxhash64("root"), F.lit(_SALTS)).cast("int"))
+        up = salted.join(spread, ["node", "salt"]).select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
         least = up.groupBy("node").agg(F.min("root").alias("low"))
         down = up.join(least, "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         edges = written(least.withColumnRenamed("low", "root").union(down).distinct(), "links")
