@@ -89,6 +89,25 @@ def _collisions(vectors: DataFrame, cosine: float, recall: float, seed: int) ->
     return pairs.groupBy("a", "b").count().where(F.col("count") >= COLLISIONS).select("a", "b")
 
 
+def joined_links(a: np.ndarray, b: np.ndarray, copies_a: np.ndarray, copies_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One row for each vector of some links, however many links it has: its id, the smallest id it reaches, and its links."""
+    ids, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    left, right = np.split(ends, 2)
+    root = np.arange(len(ids))
+    while True:
+        # Both ends of a link turn to the lesser of their roots; then all skip to the root of their root.
+        least, new = np.minimum(root[left], root[right]), root.copy()
+        np.minimum.at(new, root[left], least)
+        np.minimum.at(new, root[right], least)
+        while (new[new] != new).any():
+            new = new[new]
+        if (new == root).all():
+            links = np.zeros(len(ids), np.int64)
+            np.add.at(links, ends, np.concatenate((copies_b, copies_a)))
+            return ids, ids[root], links
+        root = new
+
+
 def near_vectors(rows: DataFrame, cosine: float = 0.9, recall: float = 0.98, seed: int = 0) -> DataFrame:
     """Link ``rows`` (vec_id, embedding) with a cosine of at least ``cosine``, in double precision.
 
@@ -121,16 +140,25 @@ def near_vectors(rows: DataFrame, cosine: float = 0.9, recall: float = 0.98, see
     pairs = _collisions(vectors, cosine, recall, seed).join(side("a"), "a").join(side("b"), "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links() -> pa.RecordBatch:
+            return pa.record_batch(list(map(pa.array, joined_links(*map(np.concatenate, zip(*found, strict=True))))), names=["id", "root", "n"])
+
+        found, waiting = [], 0
         for batch in batches:
             a, b = batch.column(4), batch.column(5)
             same = np.add.reduceat(a.values.to_numpy() * b.values.to_numpy(), a.offsets.to_numpy()[:-1]) if batch.num_rows else np.zeros(0)
-            yield pa.record_batch(batch.columns[:4], names=["a", "b", "copies_a", "copies_b"]).filter(pa.array(same >= cosine))
-
-    links = written(pairs.select("a", "b", "copies_a", "copies_b", "unit_a", "unit_b").mapInArrow(
-        compare, "a long, b long, copies_a long, copies_b long"), "vector-links")
-    ends = links.select(F.col("a").alias("id"), F.col("copies_b").alias("n")).union(links.select("b", "copies_a"))
-    counts = ends.groupBy("id").agg(F.sum("n").alias("n"))
-    found = vectors.join(counts, "id", "left").join(connected_components(links.select("a", "b")).withColumnRenamed("node", "id"), "id", "left")
+            found.append([c.to_numpy()[same >= cosine] for c in batch.columns[:4]])
+            waiting += len(found[-1][0])
+            if waiting >= _PAIRS_AT_ONCE:
+                yield links()
+                found, waiting = [], 0
+        if waiting:
+            yield links()
+
+    # The vectors of a close group are all linked with each other, so only their sums are stored.
+    links = written(pairs.select("a", "b", "copies_a", "copies_b", "unit_a", "unit_b").mapInArrow(compare, "id long, root long, n long"), "vector-links")
+    counts = links.groupBy("id").agg(F.sum("n").alias("n"))
+    found = vectors.join(counts, "id", "left").join(connected_components(links.select("id", "root")).withColumnRenamed("node", "id"), "id", "left")
     found = written(found.select("id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                                  F.coalesce("component", "id").alias("component_id")), "vector-groups")
     first = usable.join(groups.select("embedding", "id"), "embedding").select("vec_id", "id")
