@@ -39,6 +39,8 @@ RULES = (
 
 #: Beyond so many spellings, a part of an expression counts as any text.
 _SPELLINGS = 64
+#: Matches of a text whose spans are put into one list, before the lists are joined.
+_BLOCK = 128
 
 
 def _spellings(op, arg) -> set[str] | None:
@@ -123,7 +125,18 @@ def _spans(text: Column, order: int, rule: Rule) -> Column:
         more = F.when(F.char_length(m["value"]) >= rule.least, F.array(span(start, end))).otherwise(empty)
         return F.struct(end.alias("end"), F.concat(at["spans"], more).alias("spans"))
 
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("end"), empty.alias("spans")), add)["spans"]
+    # Each step copies its list, so long lists are put together from short ones.  ``once`` computes a value before its use.
+    once = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def add_block(found: Column):
+        def add_to(at: Column, first: Column) -> Column:
+            block = F.aggregate(F.slice(found, first, F.lit(_BLOCK)), F.struct(at["end"].alias("end"), empty.alias("spans")), add)
+            return once(block, lambda b: F.struct(b["end"].alias("end"), F.concat(at["blocks"], F.array(b["spans"])).alias("blocks")))
+
+        return add_to
+
+    none = F.struct(F.lit(0).alias("end"), F.array().cast("array<array<struct<start:int,order:int,end:int,kind:string>>>").alias("blocks"))
+    spans = F.flatten(once(found, lambda f: F.aggregate(F.sequence(F.lit(1), F.size(f), F.lit(_BLOCK)), none, add_block(f)))["blocks"])
     return F.when(F.regexp_like(text, pattern), spans).otherwise(empty)
 
 
