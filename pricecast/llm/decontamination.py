@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from pricecast.llm.fm_index import FMIndex
-from pricecast.llm.words import NOT_ALPHANUMERIC, small_batches, text_bytes, words_of
+from pricecast.llm.words import NOT_ALPHANUMERIC, large_batches, text_bytes, words_of
 
 WINDOW = 10
 #: Most bytes of item texts sent to the tasks at once; a larger benchmark is searched in several passes.
 ITEM_BYTES = 8 << 20
+#: Most bytes of document texts under one index; a partition with more gets several.
+SHARD_BYTES = 8 << 20
 
 RANGE = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
 
@@ -92,7 +94,7 @@ def _mark(docs: DataFrame, phrases: Phrases, into: str) -> DataFrame:
     text, last = names.index("text"), names.index(into)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in large_batches(batches, "text", SHARD_BYTES):
             words, offsets = words_of(batch.column(text), NOT_ALPHANUMERIC), text_bytes(batch.column(text))[1]
             rows, old = words.rows(), batch.column(last)
             change = np.zeros(len(rows) + 1, np.int32)

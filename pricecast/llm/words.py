@@ -53,6 +53,20 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int
     pa.default_memory_pool().release_unused()  # workers live on for other tasks
 
 
+def large_batches(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join and cut batches into as few as ``most_bytes`` of text in each allow; one longer row stands alone."""
+    held, size = [], 0
+    for batch in small_batches(batches, text, most_bytes):
+        own = int(text_bytes(batch.column(batch.schema.get_field_index(text)))[1][-1])
+        if held and size + own > most_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += own
+    if held:
+        yield pa.concat_batches(held)
+
+
 class Words(NamedTuple):
     """Words of a text column: their hashes and byte ranges, and the index of each row's first word.
 

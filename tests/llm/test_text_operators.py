@@ -5,6 +5,7 @@ import time
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ from pricecast.llm.shingle_join import near_duplicates
 from pricecast.llm.token_counts import count_tokens
 from pricecast.llm.tokens import load, tokenizer_path
 from pricecast.llm.toxicity import score, train
-from pricecast.llm.vector_links import near_vectors
+from pricecast.llm.vector_links import joined_links, near_vectors
+from pricecast.llm.words import large_batches
 
 ODD = [None, "", "  \n", "one", "ONE", "é 日本 😀", "a b c d"]
 
@@ -78,6 +80,12 @@ def test_secrets(spark):
         assert [tuple(s) for s in r.secrets] == sorted(want)
 
 
+def test_thousands_of_secrets_in_one_text(spark):
+    text = "".join(f"é token={'x' * (i % 9)} secret: {i:09d}, " for i in range(3000))
+    found = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().secrets
+    assert [(s.start, s.end) for s in found] == [m.span() for m in re.finditer(RULES[0].pattern, text) if len(m[2]) >= 6]
+
+
 def test_token_counts(spark):
     texts = [*ODD, "Two  spaces.\n\n Then\ttabs <|endoftext|>  end ", "don't stop,ever.. x", "a\x1cb  c"]
     whole = load(tokenizer_path("byte_bpe_50k.json"))
@@ -101,6 +109,14 @@ def test_passages(spark, monkeypatch):
                        4: (0, 0, [], None), 5: (0, 0, [], ""), 6: (9, 0, [], docs[5][1])}
 
 
+def test_batches_are_joined_and_cut_to_one_size():
+    texts = ["x" * n for n in (3, 0, 4, 9, 1, 30, 2, 2)] + [None]
+    batches = [pa.record_batch([pa.array(texts[a:b], pa.string())], names=["text"]) for a, b in ((0, 1), (1, 1), (1, 7), (7, 9))]
+    joined = [b.column(0).to_pylist() for b in large_batches(batches, "text", 10)]
+    assert joined == [texts[:3], texts[3:5], texts[5:6], texts[6:]]
+    assert list(large_batches([], "text", 10)) == []
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = []
     for i in range(1200):
@@ -130,6 +146,37 @@ def test_vectors(spark):
     assert (found <= want).all() and found.sum() >= 0.9 * want.sum()
 
 
+def test_joined_links():
+    rng = np.random.default_rng(3)
+    a, b = rng.integers(0, 300, (2, 200)) * 7
+    a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
+    copies = rng.integers(1, 4, 2200)
+    root, links = {i: i for i in {*a.tolist(), *b.tolist()}}, dict.fromkeys({*a.tolist(), *b.tolist()}, 0)
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        links[x], links[y] = links[x] + copies[y], links[y] + copies[x]
+        low, high = sorted((root[x], root[y]))
+        root = {i: low if r == high else r for i, r in root.items()}
+    ids, roots, n = joined_links(a, b, copies[a], copies[b])
+    assert dict(zip(ids.tolist(), roots.tolist(), strict=True)) == root and dict(zip(ids.tolist(), n.tolist(), strict=True)) == links
+
+
+def test_vector_pairs_at_the_threshold_and_a_large_close_group(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(2500, 32))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(1)[:, None] * base
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    partners = 0.901 * base + np.sqrt(1 - 0.901**2) * aside
+    group = base[0] + 0.02 * rng.normal(size=(500, 32))
+    vectors = np.concatenate((base[1:], partners[1:], group))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in near_vectors(rows).collect()}
+    n = len(base) - 1
+    assert np.mean([got[i + n].component_id == i for i in range(n)]) >= 0.95
+    assert all(got[i].n_links == 499 and got[i].component_id == 2 * n for i in range(2 * n, len(vectors)))
+
+
 def test_pages(spark):
     body = "<article><header><h1>Title</h1></header><p>First &amp; <b>bold</b><br>line<p>Second\n part</article>"
     page = ("<html><head><title>x</title><script>'</p>'</script></head><body><nav><ul><li>Home</ul></nav><div class='cookie notice'>OK?</div>"
