@@ -15,6 +15,7 @@ from pricecast.sources.payloads import download_link_extract, weather_array_mism
 from pricecast.sources.report_pages import EXTRACT_COLUMNS, as_landed_quotes
 from pricecast.sources.tables import read_table
 from pricecast.streaming.ingest import apply_quote_batch, read_audit
+from pricecast.streaming.pages import apply_page_batch, stored_rows
 
 
 @pytest.fixture()
@@ -36,6 +37,19 @@ def test_streams_read_every_file_of_a_table(spark, folder):
     assert streams.report_page_stream_extract(spark, folder).count() == streams.report_page_extract(spark, folder).count() > 0
 
 
+def test_page_batches_look_only_beside_their_own_ids(spark, tmp_path):
+    table = "<table id='report_grid'><tr><th>Market</th></tr><tr><td>Northfield</td></tr><tr><td>Eastham</td></tr></table>"
+    schema, out, far = "page_id long, html string, query_market string, query_month string, query_year int", str(tmp_path / "rows"), 5 << 20
+    batch = lambda *pages: apply_page_batch(spark, spark.createDataFrame([(i, html, "", "May", 2024) for i, html in pages], schema), out, "report_grid")
+    batch((1, "<p>No table</p>"))
+    assert stored_rows(spark, out).count() == 0
+    for _ in range(2):
+        batch((2, table), (2, table), (far, table))
+        batch((3, table), (far, table), (far + 1, None))
+    assert sorted((r.page_id, r.row_pos, r.id_range) for r in stored_rows(spark, out).collect()) == [(i, n, i >> 20) for i in (2, 3, far) for n in (1, 2)]
+    assert {name for name in os.listdir(out) if name.startswith("id_range")} == {"id_range=0", "id_range=5"}
+
+
 def add_quote(spark, folder, date):
     row = read_table(spark, folder, "quotes").where("upper(trim(variety)) = 'MILLING' AND trim(market) != ''").limit(1)
     row = row.withColumns({"batch": F.lit(10**9).cast("long"), "date": F.lit(date), "modal": F.lit("9000"), "variety": F.lit("MILLING")})
