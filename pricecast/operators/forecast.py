@@ -10,8 +10,8 @@ values and arrivals repeat the last value.  Weather can't be known ahead,
 so its mean over the latest rows stands for it.
 
 State per market is small (the last 12 rows plus predictions), the loop
-runs a fixed number of rounds, and each round's output is checkpointed to
-the session's checkpoint folder so the plan does not grow with the steps.
+runs a fixed number of rounds, and each round's output is stored in the
+session's checkpoint folder so the plan does not grow with the steps.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pricecast.operators.features import LAG_COLUMNS, ROLLING_COLUMNS, history_f
 from pricecast.operators.modeling import fold_memberships, score_rows
 from pricecast.operators.panel import calendar_exprs
 from pricecast.operators.summaries import last_non_null, trailing_summary
+from pricecast.session import stored_copy
 
 TAIL_ROWS = 12  # the longest look-back of any price feature
 FROZEN = ["benchmark_usd_per_mt", "usd_inr_rate", "rainfall_mm", "temp_c", "rainfall_roll_90",
@@ -103,7 +104,7 @@ def next_inputs(features: DataFrame, tenders: DataFrame, registry: DataFrame, ma
 
 def next_prices(inputs: DataFrame, registry: DataFrame) -> DataFrame:
     """Unrounded forecasts from ``next_inputs``: market, target_date, last_modal, price."""
-    inputs = inputs.checkpoint()  # read twice
+    inputs = stored_copy(inputs, "next-inputs")  # read twice
     return inputs.select("market", "date", "modal_lag_1").join(score_rows(inputs, registry), ["market", "date"]).select(
         "market", F.col("date").alias("target_date"), F.col("modal_lag_1").alias("last_modal"),
         (F.col("modal_lag_1") * F.exp("score")).alias("price"))
@@ -133,20 +134,21 @@ def horizon_forecast(features: DataFrame, horizon: DataFrame, registry: DataFram
     scorer = scorer or (lambda rows: score_rows(rows, registry))
     ok = registry.where(F.col("model").isNotNull()).select("market")
     horizon = horizon.join(ok, "market", "left_semi")
-    known = frozen_inputs(features, peers).checkpoint()
-    tail = recent_tail(features).join(ok, "market", "left_semi").checkpoint()
+    known = stored_copy(frozen_inputs(features, peers), "known-inputs")
+    tail = stored_copy(recent_tail(features).join(ok, "market", "left_semi"), "recent-rows")
+    last = known.select("market", F.col("last_modal").alias("price"), "last_arrivals")
     n = steps or 10
     out = None
     for step in range(1, n + 1):
         targets = horizon.where(F.col("step") == step)
-        feats = step_features(tail, targets, known, markets, origin)
-        scored = scorer(feats)
-        priced = feats.select("market", "date", "modal_lag_1").join(scored, ["market", "date"]).select(
-            "market", "date", (F.col("modal_lag_1") * F.exp("score")).alias("price"), "score",
-            F.lit(step).alias("step")).checkpoint()
+        scored = scorer(step_features(tail, targets, known, markets, origin))
+        priced = stored_copy(scored.join(last, "market").select(
+            "market", "date", (F.col("price") * F.exp("score")).alias("price"), "score", "last_arrivals",
+            F.lit(step).alias("step")), "forecast-step")
         out = priced if out is None else out.unionByName(priced)
-        tail = tail.unionByName(priced.join(known.select("market", "last_arrivals"), "market").select(
-            "market", "date", F.col("price").alias("modal"), F.col("last_arrivals").alias("arrivals"))).checkpoint()
+        last = priced.select("market", "price", "last_arrivals")
+        tail = tail.unionByName(priced.select(
+            "market", "date", F.col("price").alias("modal"), F.col("last_arrivals").alias("arrivals")))
     return out.join(horizon.select("market", "step", F.col("tender_date").alias("date"), "festival"),
                     ["market", "step", "date"]).select(
         "market", "step", F.col("date").alias("tender_date"), "price", "score", "festival")
@@ -165,7 +167,8 @@ def horizon_backtest(features: DataFrame, targets: DataFrame, models: DataFrame,
     key = F.concat_ws(":", "fold", "market")
     members = fold_memberships(targets)
     folds = members.where("role = 'train'").groupBy("market", "fold").agg(
-        F.max("date").alias("origin_date"), F.max_by("modal", "date").alias("origin_modal")).withColumn("key", key).checkpoint()
+        F.max("date").alias("origin_date"), F.max_by("modal", "date").alias("origin_modal")).withColumn("key", key)
+    folds = stored_copy(folds, "fold-origins")
     order = Window.partitionBy("market", "fold").orderBy("date")
     tested = members.where("role = 'test'").withColumn("step", F.row_number().over(order)).where(F.col("step") <= steps).select(
         key.alias("market"), "step", F.col("date").alias("tender_date"), F.coalesce("is_festival_window", F.lit(0)).alias("is_festival_window"),

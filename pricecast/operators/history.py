@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.parsing import clean_market, parse_date, parse_number, strip
-from pricecast.session import shared_dir
+from pricecast.session import stored_copy
 from pricecast.sources.exports import CSV_FORMAT
 
 KEY = ["date", "market", "variety", "grade"]
@@ -187,7 +187,7 @@ def history_export(history: DataFrame, partitions: int | None = None) -> DataFra
     """History in export column order with a 1-based position.
 
     Spark string ordering is binary (UTF-8 bytes), which equals code-point
-    order.  Rows are range-partitioned on the sort key and checkpointed, so
+    order.  Rows are range-partitioned on the sort key and stored, so
     each partition holds one contiguous slice; positions are a row number
     within the slice plus the sizes of all earlier slices (one small row per
     partition).  No single task ever sees the whole history.
@@ -195,13 +195,10 @@ def history_export(history: DataFrame, partitions: int | None = None) -> DataFra
     order = ["market", "date", "variety", "grade"]
     spark = history.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_dir(spark)  # the checkpoint needs one
-    ranged = (
+    ranged = stored_copy(
         history.select(*EXPORT_COLUMNS)
         .repartitionByRange(n, *order)
-        .withColumn("slice", F.spark_partition_id())
-        .checkpoint()
-    )
+        .withColumn("slice", F.spark_partition_id()), "export-slices")
     sizes = ranged.groupBy("slice").agg(F.count(F.lit(1)).alias("n"))
     offsets = sizes.select(
         "slice",

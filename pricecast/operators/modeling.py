@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricecast.operators import fitting
 from pricecast.operators.backtest import MIN_TRAIN_ROWS, N_FOLDS, edge
+from pricecast.session import stored_copy
 
 # Candidate settings in selection order: boosting (trees, depth, rate) and,
 # for forests, (trees, depth, rows per leaf).
@@ -35,9 +36,9 @@ NOT_INPUTS = {"market", "date", "modal", "min_price", "max_price", "arrivals", "
 
 
 def fit_partitions(df: DataFrame) -> int:
-    """Partitions for a stage of Python fits.
+    """Partitions for a stage of Python fits or forecasts.
 
-    Fit groups carry little data but much CPU, so adaptive execution would
+    Such groups carry little data but much CPU, so adaptive execution would
     merge them into a few tasks.  An explicit hash repartition on the group
     keys (which the grouping then reuses) keeps them spread over the cores;
     four tasks per core even out groups of very different sizes (a market
@@ -133,11 +134,11 @@ def train_registry(targets: DataFrame, inputs: list[str], candidates: list[dict]
 
     ``trained_at`` is a timestamp column or literal.  ``preds`` are the
     fold predictions of every candidate when already materialised;
-    otherwise they are computed and checkpointed here, because selection,
+    otherwise they are computed and stored here, because selection,
     metrics and residuals all read them.
     """
     if preds is None:
-        preds = fold_predictions(targets, inputs, candidates).checkpoint()
+        preds = stored_copy(fold_predictions(targets, inputs, candidates), "fold-predictions")
     scores = candidate_scores(preds)
     chosen = scores.where("chosen").select("market", "candidate", "mae", "mape")
     best_preds = preds.join(chosen.select("market", "candidate"), ["market", "candidate"], "left_semi")
@@ -212,5 +213,7 @@ def top_feature_ranking(registry: DataFrame, k: int = 8) -> DataFrame:
 def score_rows(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Score feature rows with each market's registered model (``market, date, score``)."""
     reg = registry.where(F.col("model").isNotNull()).select("market", "feature_cols", "medians", "model")
-    return rows.groupBy("market").cogroup(reg.groupBy("market")).applyInPandas(
+    n = fit_partitions(rows)
+    spread = lambda df: df.repartition(n, "market").groupBy("market")
+    return spread(rows).cogroup(spread(reg)).applyInPandas(
         fitting.scorer(), fitting.SCORE_SCHEMA)

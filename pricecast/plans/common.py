@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricecast.operators import daily as daily_ops
 from pricecast.operators import history as history_ops
-from pricecast.session import shared_dir
+from pricecast.session import shared_dir, stored_copy
 from pricecast.sources.tables import files_version, read_table
 
 DEFAULT_AS_OF = "2026-08-22"
@@ -63,8 +63,7 @@ def shared_daily_prices(spark: SparkSession, data_dir: str, variety: str = DEFAU
     Without this, each use would re-scan and re-shuffle the quotes, the
     largest table; the panel is far smaller (one row per market and day).
     """
-    shared_dir(spark)
-    return daily_prices(spark, data_dir, variety).checkpoint()
+    return stored_copy(daily_prices(spark, data_dir, variety), "daily-prices")
 
 
 # DuckDB building blocks mirroring pricecast.functions.parsing, used by the

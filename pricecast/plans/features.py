@@ -13,6 +13,7 @@ from pricecast.operators import seasonality as season
 from pricecast.operators import summaries as summ
 from pricecast.plans.common import DAILY_SQL, DEFAULT_AS_OF, HISTORY_SQL, daily_prices, history, shared_daily_prices
 from pricecast.plans.factors import factor_table_for, weather
+from pricecast.session import stored_copy
 from pricecast.sources.tables import read_table
 
 
@@ -97,7 +98,7 @@ def trailing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which markets move first: the correlation of every market's price changes with earlier ones elsewhere."""
-    return feat.market_lead_lag(training_targets(spark, data_dir).checkpoint())
+    return feat.market_lead_lag(stored_copy(training_targets(spark, data_dir), "training-targets"))
 
 
 def targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -54,6 +55,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
+    """The same rows, computed once and read back from a Parquet table in the shared folder.
+
+    Like a checkpoint this cuts the lineage.  A checkpoint computes its rows
+    twice, though, and can't leave out columns when it is read.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def lasting_dir(spark: SparkSession) -> str:
     """The folder above ``shared_dir``, which later sessions with the same setting find again."""
     return shared_dir(spark).rpartition("/")[0]
