@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from pricecast.functions.parsing import clean_market, parse_date, parse_number
 from pricecast.operators import calendars as cal
 from pricecast.operators import daily as daily_ops
 from pricecast.operators import summaries as summ
+from pricecast.sources import report_pages
 from pricecast.sources.report_pages import report_page_extract
 
 D = dt.date
@@ -145,3 +147,16 @@ def test_tender_horizon_flags_festival_days(spark):
     assert [(r.step, r.tender_date, r.is_festival_window, r.festival) for r in rows] == [
         (1, D(2026, 8, 24), 0, ""), (2, D(2026, 8, 31), 1, "Harvest Day"), (3, D(2026, 9, 7), 0, "")]
     assert rows[0].tender_date > D(2026, 8, 22)
+
+
+def _price_page(modal):
+    """A made-up report page with one price."""
+    return f'<table id="report_grid"><tr><th>Market</th><th>Modal</th></tr><tr><td>NORTHGATE</td><td>{modal}</td></tr></table>'
+
+
+def test_a_task_holds_the_rows_of_few_pages_at_a_time():
+    n = 3 * report_pages.PAGES_AT_ONCE + 5
+    batch = pa.record_batch({"html": [_price_page(i) for i in range(n)], "page_id": list(range(n))})
+    found = list(report_pages._tokenise("report_grid")(iter([batch])))
+    assert max(b.num_rows for b in found) == report_pages.PAGES_AT_ONCE
+    assert [(r["page_id"], r["rows"][0]["cells"]) for b in found for r in b.to_pylist()] == [(i, ["NORTHGATE", str(i)]) for i in range(n)]
