@@ -160,3 +160,14 @@ def test_a_task_holds_the_rows_of_few_pages_at_a_time():
     found = list(report_pages._tokenise("report_grid")(iter([batch])))
     assert max(b.num_rows for b in found) == report_pages.PAGES_AT_ONCE
     assert [(r["page_id"], r["rows"][0]["cells"]) for b in found for r in b.to_pylist()] == [(i, ["NORTHGATE", str(i)]) for i in range(n)]
+
+
+def test_pages_of_a_large_batch_all_give_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(report_pages, "PAGES_AT_ONCE", 3)
+    pages = spark.createDataFrame([(i, _price_page(100 + i), "M", "MAY", 2020) for i in range(10)],
+                                  "page_id long, html string, query_market string, query_month string, query_year int").coalesce(1)
+    seen = report_page_extract(pages).orderBy("page_id").collect()
+    assert [(r.page_id, r.row_pos, r.modal) for r in seen] == [(i, 1, str(100 + i)) for i in range(10)]
+    batches = pages.select("html", "page_id").mapInArrow(
+        lambda found: (pa.record_batch({"pages": [b.num_rows]}) for b in report_pages._tokenise("report_grid")(found)), "pages long")
+    assert sorted(r.pages for r in batches.collect()) == [1, 3, 3, 3]
