@@ -10,7 +10,7 @@ from pricecast.operators import backtest as bt
 from pricecast.operators import features as feat
 from pricecast.operators import forecast as fc
 from pricecast.operators import modeling as mdl
-from pricecast.operators.learner import TreeEnsemble
+from pricecast.operators.learner import TreeEnsemble, fit_together
 
 D = dt.date
 
@@ -146,3 +146,26 @@ def test_seed_ensemble_averages_returns(spark):
         a, b = (copy[r.date] for copy in single)
         assert r.actual == a.actual and r.predicted == pytest.approx((a.predicted * b.predicted) ** 0.5)
     assert any(single[0][d].score != single[1][d].score for d in single[0])
+
+
+@pytest.mark.parametrize("kind", ["boost", "forest"])
+def test_models_fitted_together_equal_those_fitted_alone(kind):
+    setting = dict(kind=kind, n_trees=20, max_depth=4, min_leaf=2)
+    data = [(*_planted(n, seed), None if seed % 2 else np.linspace(0, 2, n)) for seed, n in enumerate((40, 75, 300, 11))]
+    together = [TreeEnsemble(**setting, seed=i) for i in range(4)]
+    fit_together(together, data)
+    for i, (model, (X, y, weight)) in enumerate(zip(together, data)):
+        alone = TreeEnsemble(**setting, seed=i).fit(X, y, weight)
+        assert np.array_equal(model.predict(X), alone.predict(X)) and model.importances == alone.importances
+
+
+def test_a_short_history_is_fitted_in_one_group(spark, monkeypatch):
+    targets = bt.training_targets(feat.history_features(_series(spark, n=40)))
+    candidates = [dict(n_trees=5, max_depth=2, seed=i) for i in (1, 2)]
+    inputs = ["modal_lag_1", "modal_roll_mean_4"]
+    members = mdl.fold_memberships(targets)
+    assert {(r.n, r.fold, r.part) for r in members.select("n", "fold", mdl._part()).distinct().collect()} == {(39, fold, -1) for fold in range(5)}
+    rows = lambda: sorted(map(tuple, mdl.fold_predictions(targets, inputs, candidates).collect()))
+    short = rows()
+    monkeypatch.setattr(mdl, "SHORT_HISTORY", 10)
+    assert rows() == short and {r[3] for r in short} == {1, 2}
