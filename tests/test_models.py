@@ -159,6 +159,18 @@ def test_models_fitted_together_equal_those_fitted_alone(kind):
         assert np.array_equal(model.predict(X), alone.predict(X)) and model.importances == alone.importances
 
 
+def test_only_the_lighter_side_of_a_split_is_summed(monkeypatch):
+    X, y = _planted(4000)
+    summed, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *a, **k: summed.append(len(x)) or count(x, *a, **k))
+    model = TreeEnsemble(n_trees=1, max_depth=6, subsample=1, colsample=1, min_leaf=5).fit(X, y)
+    monkeypatch.undo()
+    assert X.size < sum(summed) < 0.75 * 6 * X.size  # every row at every level would be 6 * X.size
+    reached, rest = next(model._leaf_values(X)), y - model.base
+    assert len(np.unique(reached)) > 30
+    assert all(np.isclose(rest[reached == v].mean(), v) for v in np.unique(reached))
+
+
 def test_a_short_history_is_fitted_in_one_group(spark, monkeypatch):
     targets = bt.training_targets(feat.history_features(_series(spark, n=40)))
     candidates = [dict(n_trees=5, max_depth=2, seed=i) for i in (1, 2)]
