@@ -9,6 +9,7 @@ from pricecast.operators import store
 from pricecast.plans import history
 from pricecast.session import shared_dir
 from pricecast.sources.exports import HISTORY_EXPORT, read_csv_export
+from pricecast.sources.tables import QUOTES
 from tests.compare import assert_same, duck
 
 D = dt.date
@@ -103,3 +104,12 @@ def test_refresh_keeps_every_key(spark, data_root):
     assert kept.exceptAll(merged.select(kept.columns)).isEmpty()
     assert merged.select(*ops.KEY).exceptAll(refreshed.select(*ops.KEY)).isEmpty()
     assert refreshed.where(F.col("page_id").isNotNull()).count() > 0
+
+
+def test_a_merge_sorts_rows_only_after_the_shuffle(spark):
+    quotes = spark.createDataFrame([], QUOTES)
+    typed = ops.valid_quotes(ops.parse_quotes(quotes)).select(*ops.HISTORY_COLUMNS)
+    for merged in (ops.merge_history(quotes), store.upsert_counts(typed.withColumn("month_start", F.trunc("date", "month")), typed)):
+        plan = merged._jdf.queryExecution().sparkPlan().toString()
+        assert "partial_max_by" in plan and "RepartitionByExpression" in merged._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.rindex("partial_max_by") < plan.rindex("REPARTITION_BY_COL")
