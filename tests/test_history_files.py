@@ -113,3 +113,10 @@ def test_a_merge_sorts_rows_only_after_the_shuffle(spark):
         plan = merged._jdf.queryExecution().sparkPlan().toString()
         assert "partial_max_by" in plan and "RepartitionByExpression" in merged._jdf.queryExecution().optimizedPlan().toString()
         assert plan.rindex("partial_max_by") < plan.rindex("REPARTITION_BY_COL")
+
+
+def test_a_refresh_merges_the_quotes_once(spark, data_root, tmp_path, monkeypatch):
+    count, seen = ops.refresh_counts, []
+    monkeypatch.setattr(ops, "refresh_counts", lambda before, after: seen.append(before) or count(before, after))
+    history.refreshed_history(spark, f"{data_root}/sf0.001", f"{tmp_path}/refreshed")
+    assert seen and not any("quotes.parquet" in path for path in seen[0].inputFiles())

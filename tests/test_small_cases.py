@@ -25,6 +25,12 @@ def test_parse_dirty_text(spark):
                                   D(2003, 11, 5), None]
 
 
+def test_parse_date_at_the_edges(spark):
+    texts = ["1/1/0000", "0000-01-01", "0/1/2020", "1/13/2020", "29/2/2023", "29/2/2024", "1/1/20201", "2020-02-30", "9/12/0099", "\v2020-1-1", "\f31/12/9999\r\n"]
+    got = [r.d for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_date("t").alias("d")).collect()]
+    assert got == [None] * 5 + [D(2024, 2, 29), None, None, D(99, 12, 9), None, D(9999, 12, 31)]
+
+
 def test_clean_market_strips_tabs_and_blanks(spark):
     df = spark.createDataFrame([(" northgate\t",), ("\t ",), (None,), ("Riverside",)], "m string")
     assert [r.c for r in df.select(clean_market("m").alias("c")).collect()] == ["NORTHGATE", None, None, "RIVERSIDE"]
