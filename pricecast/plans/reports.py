@@ -13,7 +13,7 @@ from pricecast.operators import seasonality as season
 from pricecast.operators import summaries as summ
 from pricecast.operators.forecast import last_known
 from pricecast.plans import models
-from pricecast.plans.common import DEFAULT_AS_OF, daily_prices
+from pricecast.plans.common import DEFAULT_AS_OF, daily_prices, shared_daily_prices
 from pricecast.session import shared_dir
 from pricecast.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def outlook_direction(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
 
 
 def actual_forecast_series(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    recent = summ.recent_history(daily_prices(spark, data_dir), 60)
+    recent = summ.recent_history(shared_daily_prices(spark, data_dir), 60)
     return rep.actual_forecast_series(recent, models.recursive_horizon_forecast(spark, data_dir, as_of))
 
 

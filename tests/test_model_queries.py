@@ -16,7 +16,7 @@ from pricecast.operators import modeling
 from pricecast.operators import pooled
 from pricecast.operators.reports import card_text
 from pricecast.plans import features as price_queries
-from pricecast.plans import factors, models, panel, reports, tender_day
+from pricecast.plans import common, factors, models, panel, reports, tender_day
 from tests.compare import assert_same, duck
 
 MEAN = [dict(kind="boost", n_trees=0, max_depth=depth) for depth in (1, 2, 3)]
@@ -146,6 +146,19 @@ def test_reports(spark, data):
     assert len(cards) == len(duck(data, TRAINING_SQL))
 
 
+def test_reports_and_features_share_one_pass_over_the_quotes(spark, data, monkeypatch):
+    passes = []
+    merged = common.daily_prices
+    monkeypatch.setattr(common, "daily_prices", lambda *args: passes.append(args) or merged(*args))
+    monkeypatch.setattr(common, "_WRITTEN", {})
+    monkeypatch.setattr(reports, "daily_prices", common.daily_prices, raising=False)
+    monkeypatch.setattr(models, "recursive_horizon_forecast", lambda *args: spark.createDataFrame([], "market string, step int, tender_date date, modal long"))
+    common.shared_daily_prices(spark, data)  # as the features do
+    series = reports.actual_forecast_series(spark, data)
+    assert len(passes) == 1
+    assert not [f for f in series.inputFiles() if "quotes.parquet" in f]
+
+
 def test_the_run_after_a_tender_day(spark, data, tmp_path):
     out = f"{tmp_path}/run"
     found = {r.market: r for r in tender_day.tender_day_run(spark, data, out=out).collect()}
