@@ -155,8 +155,9 @@ def test_reports_and_features_share_one_pass_over_the_quotes(spark, data, monkey
     monkeypatch.setattr(models, "recursive_horizon_forecast", lambda *args: spark.createDataFrame([], "market string, step int, tender_date date, modal long"))
     common.shared_daily_prices(spark, data)  # as the features do
     series = reports.actual_forecast_series(spark, data)
+    index, _ = reports._best(spark, data)
     assert len(passes) == 1
-    assert not [f for f in series.inputFiles() if "quotes.parquet" in f]
+    assert not [f for df in (series, index) for f in df.inputFiles() if "quotes.parquet" in f]
 
 
 def test_the_run_after_a_tender_day(spark, data, tmp_path):
