@@ -181,3 +181,20 @@ def test_a_short_history_is_fitted_in_one_group(spark, monkeypatch):
     short = rows()
     monkeypatch.setattr(mdl, "SHORT_HISTORY", 10)
     assert rows() == short and {r[3] for r in short} == {1, 2}
+
+
+def test_scoring_takes_two_tasks_per_core(spark):
+    models = [TreeEnsemble(n_trees=0) for _ in range(40)]
+    for i, model in enumerate(models):
+        model.base = i / 100
+    registry = spark.createDataFrame([(f"M{i}", ["x"], [0.0], m.to_bytes()) for i, m in enumerate(models)],
+                                     "market string, feature_cols array<string>, medians array<double>, model binary")
+    rows = spark.createDataFrame([(f"M{i}", D(2026, 8, 24), 1.0) for i in range(40)], "market string, date date, x double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        scored = mdl.score_rows(rows, registry)
+        assert scored.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+        assert {r.market: r.score for r in scored.collect()} == {f"M{i}": i / 100 for i in range(40)}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
