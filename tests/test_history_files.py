@@ -74,6 +74,26 @@ def test_upsert_of_the_last_landings(spark, data_root):
         assert_same(history.stored_history_upsert(spark, data), duck(data, UPSERT_SQL), ["month_start"])
 
 
+def test_an_upsert_scans_the_quotes_once_for_the_landing(spark, data_root, monkeypatch):
+    upsert, seen = store.upsert_with_report, []
+    monkeypatch.setattr(store, "upsert_with_report", lambda spark, incoming, *paths: seen.append(incoming) or upsert(spark, incoming, *paths))
+    history.stored_history_upsert(spark, f"{data_root}/sf0.001")
+    assert seen and not any("quotes.parquet" in path for path in seen[0].inputFiles())
+
+
+def test_an_upsert_reads_only_the_months_it_touches(spark, tmp_path):
+    path = f"{tmp_path}/history"
+    store.upsert_history(spark, landed(spark, [(1, D(2024, month, 5), "A", "x", 10.0) for month in (1, 2, 3)]), path, f"{tmp_path}/_staging")
+    counts = store.upsert_counts(store.read_history(spark, path), landed(spark, [(2, D(2024, 2, 9), "A", None, 1.0), (2, D(2024, 2, 5), "A", "x", 10.0)]))
+    assert [tuple(r) for r in counts.collect()] == [(D(2024, 2, 1), 1, 2, 1, 0, 1)]
+    scan = next(line for line in counts._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line)
+    assert "month_start" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    nothing = landed(spark, [])
+    assert store.upsert_counts(store.read_history(spark, path), nothing).isEmpty()
+    store.upsert_history(spark, nothing, path, f"{tmp_path}/_staging")
+    assert store.read_history(spark, path).count() == 3
+
+
 def test_pages_replace_stored_rows(spark):
     columns = [c for c in ops.HISTORY_COLUMNS if c not in ("batch", "seq")]
     base = {"variety": "V", "grade": "g", "district": "", "unit": "", "query_market": "", "query_month": "", "query_year": 2024,
