report_history_refresh: shuffle less for page rows and for the counts

Symptom: A refresh shuffled the whole history twice more only to count added and updated keys, and sent the table headers along with every row of a report page.
Evidence: On 3.9 million quotes and 8,000 pages it wrote 652 MB of shuffle data: 340 MB to merge the quotes, 101 MB to merge the pages in, 23 MB to number page rows, and most of the rest for the counts.
Fix: The counts compare only rows that a page supplied, as all others are as they were. Page rows are cut down to the quote fields before the shuffle, and one window numbers them and fills in the markets instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1431 -> 1232 s, shuffle 4.98 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.40 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 6692 -> 5195 s, shuffle 25.87 -> 24.87 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 7.21 GB, longest task 101 -> 88 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 1576 -> 1543 s, shuffle 4.95 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.39 GB, longest task 41 -> 48 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -250,10 +250,13 @@ PAGE_ORDER = ("fetched_at", "page_id", "row_pos")
 def refresh_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: how many keys a refresh ``added`` and ``updated``.
 
+    Rows of ``after`` that no page supplied are those of ``before``, so they stay out of the comparison.
     Both tables meet in one aggregation, where null varieties or grades are keys like others.
     """
     state = lambda rows, name: rows.select(*KEY, F.struct(*AUDIT_VALUES).alias(name))
+    after = after.where(F.col("page_id").isNotNull())
     both = state(before, "before").unionByName(state(after, "after"), allowMissingColumns=True)
     merged = by_market_day(both).groupBy(*KEY).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    from_page = F.col("after").isNotNull()
     return merged.agg(F.count_if(F.col("before").isNull()).alias("added"),
-                      F.count_if(F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("after"))).alias("updated"))
+                      F.count_if(F.col("before").isNotNull() & from_page & ~F.col("before").eqNullSafe(F.col("after"))).alias("updated"))

@@ -130,13 +130,12 @@ def report_page_extract(pages: DataFrame, table_id: str = "report_grid", summary
         F.exists("cells", lambda c: F.length(c) > 0)
         & ~F.lower(F.array_join("cells", " ")).contains(summary_word)
     )
-    page = Window.partitionBy("page_id").orderBy("tr_pos")
-    numbered = kept.withColumn("row_pos", F.row_number().over(page).cast("int"))
-    fields = {col: F.coalesce(_field(h), F.lit("")) for h, col in QUOTE_FIELDS.items()}
-    market_seen = F.last(F.nullif(_field("Market"), F.lit("")), ignorenulls=True).over(
-        Window.partitionBy("page_id").orderBy("row_pos").rowsBetween(Window.unboundedPreceding, 0))
-    fields["market"] = market_seen
-    return numbered.select(*meta.columns, "row_pos", *[v.alias(k) for k, v in fields.items()]).select(*EXTRACT_COLUMNS, *carry)
+    # Only the quote fields go through the shuffle: every row repeats the headers of its table.
+    fields = {col: F.coalesce(_field(h), F.lit("")) for h, col in QUOTE_FIELDS.items()} | {"market": F.nullif(_field("Market"), F.lit(""))}
+    rows = kept.select(*meta.columns, "tr_pos", *[v.alias(k) for k, v in fields.items()])
+    page = Window.partitionBy("page_id").orderBy("tr_pos").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({"row_pos": F.row_number().over(page).cast("int"), "market": F.last("market", ignorenulls=True).over(page)}) \
+        .select(*EXTRACT_COLUMNS, *carry)
 
 
 def as_landed_quotes(extracted: DataFrame, batch: int) -> DataFrame:

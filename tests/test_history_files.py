@@ -9,6 +9,7 @@ from pricecast.operators import store
 from pricecast.plans import history
 from pricecast.session import shared_dir
 from pricecast.sources.exports import HISTORY_EXPORT, read_csv_export
+from pricecast.sources.report_pages import report_page_extract
 from pricecast.sources.tables import QUOTES
 from tests.compare import assert_same, duck
 
@@ -112,10 +113,25 @@ def test_pages_replace_stored_rows(spark):
     first = refreshed.where("market = 'A'").first()
     assert (first.modal, first.page_id) == (None, 2)
     assert tuple(ops.refresh_counts(stored, refreshed).first()) == (1, 1)
+    assert tuple(ops.refresh_counts(stored, refreshed.where("page_id IS NOT NULL")).first()) == (1, 1)  # kept rows play no part
     again = ops.refresh_from_pages(refreshed, extracted)
     assert again.exceptAll(refreshed).isEmpty() and refreshed.exceptAll(again).isEmpty()
 
 
+def test_page_rows_shuffle_without_headers_and_in_one_window(spark):
+    # Made-up pages: a blank market means the one above, and page 1 was stored twice.
+    table = lambda *rows: "<table id='report_grid'><tr><th>Market</th><th>Modal</th></tr>" + "".join(f"<tr><td>{m}</td><td>{p}</td></tr>" for m, p in rows) + "</table>"
+    one, two = table(("", 1), ("Northfield", 2), ("", 3), ("Sub Total", 6), ("Eastham", 4)), table(("", 7))
+    pages = spark.createDataFrame([(1, one), (2, two), (1, one), (3, None)], "page_id long, html string") \
+        .select("*", *(F.lit(None).cast(kind).alias(c) for c, kind in (("query_market", "string"), ("query_month", "string"), ("query_year", "int"))))
+    extracted = report_page_extract(pages)
+    rows = sorted((r.page_id, r.row_pos, r.market, r.modal, r.grade) for r in extracted.collect())
+    assert rows == [(1, 1, None, "1", ""), (1, 2, None, "1", ""), (1, 3, "Northfield", "2", ""), (1, 4, "Northfield", "2", ""), (1, 5, "Northfield", "3", ""),
+                    (1, 6, "Northfield", "3", ""), (1, 7, "Eastham", "4", ""), (1, 8, "Eastham", "4", ""), (2, 1, None, "7", "")]
+    above, *below = extracted._jdf.queryExecution().optimizedPlan().toString().split("Window [")
+    assert len(below) == 1 and "headers" not in above
+
+
 def test_refresh_keeps_every_key(spark, data_root):
     data = f"{data_root}/sf0.001"
     merged, refreshed = history.quote_history_merge(spark, data), history.report_history_refresh(spark, data)
