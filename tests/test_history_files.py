@@ -89,10 +89,14 @@ def test_an_upsert_reads_only_the_months_it_touches(spark, tmp_path):
     assert [tuple(r) for r in counts.collect()] == [(D(2024, 2, 1), 1, 2, 1, 0, 1)]
     scan = next(line for line in counts._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line)
     assert "month_start" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    ancient = landed(spark, [(3, D(2024, 3, 5), "A", "x", 10.0)]).withColumn("date", F.make_date(F.lit(0), F.lit(1), F.lit(1)))  # a mistyped year, made up
+    for _ in range(2):
+        store.upsert_with_report(spark, ancient, path, f"{tmp_path}/_staging", f"{tmp_path}/report")
+    assert store.read_history(spark, path).count() == 4
     nothing = landed(spark, [])
     assert store.upsert_counts(store.read_history(spark, path), nothing).isEmpty()
     store.upsert_history(spark, nothing, path, f"{tmp_path}/_staging")
-    assert store.read_history(spark, path).count() == 3
+    assert store.read_history(spark, path).count() == 4
 
 
 def test_pages_replace_stored_rows(spark):
